@@ -43,7 +43,7 @@ def day_of(ts: str | Column) -> Column:
 
 def parse_day(text: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Parse a date written as text; NULL when it does not parse."""
-    return F.try_to_date(col(text), F.lit(fmt))
+    return F.try_to_date(col(text), fmt)
 
 
 def as_date(value) -> Column:
