@@ -20,6 +20,8 @@ def read_with_schema(spark: SparkSession, path: str, schema: StructType, fmt: st
     if fmt == "csv":
         reader = (reader.option("header", str(header).lower())
                   .option("enforceSchema", "false")
+                  .option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false")
                   .option("timestampFormat", TIMESTAMP_FORMAT))
         return reader.csv(path)
     if fmt == "json":
