@@ -28,10 +28,14 @@ RETENTION_TARGET = "retention_retro_data"
 
 
 def replace_date_partitions(increment: DataFrame, root: str,
-                            partition_by: Sequence[str] = ("date",)) -> None:
-    """Replace, in one write, every partition of ``root`` that ``increment`` carries."""
-    for c in partition_by:
-        reject_null(increment, c)
+                            partition_by: Sequence[str] = ("date",),
+                            date_col: str = "date") -> None:
+    """Replace, in one write, every partition of ``root`` that ``increment`` carries.
+
+    Rows with a NULL ``date_col`` are rejected; other partition columns may be
+    NULL (they form their own partition).
+    """
+    reject_null(increment, date_col)
     replace_partitions(increment, root, list(partition_by))
 
 

@@ -98,7 +98,7 @@ def duckdb_result(tables_dir: str, sql: str):
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def assert_same_rows(spark_df, expected_pdf, rel_tol: float = 1e-6):
