@@ -1,10 +1,13 @@
 """Approximate dashboards: sketch-based distinct counts and quantiles.
 
 Exact distinct counts need every (group, value) pair shuffled; these use
-HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna quantile
-summaries (``percentile_approx``), which aggregate partially on the map side
-into fixed-size buffers, so the shuffle carries one sketch per group and
-task instead of the values.
+Apache DataSketches HLL sketches (``hll_sketch_agg``) and Greenwald-Khanna
+quantile summaries (``percentile_approx``), which aggregate partially on the
+map side, so the shuffle carries one sketch per group and task instead of
+the values. HLL sketches start in exact list and set modes and only switch
+to the compact HLL array for large groups, which keeps small groups exact
+and cheap. Sketches are mergeable: ``daily_device_sketches`` stores them per
+day so weekly or monthly dashboards union them without rescanning events.
 """
 
 from __future__ import annotations
@@ -17,18 +20,33 @@ from cohortflow.plans.engagement import counted_purchases
 from cohortflow.session import use_utc
 from cohortflow.sources.tables import Tables
 
-#: Relative standard deviation of the HyperLogLog++ estimates.
-DAU_RSD = 0.01
-DEVICES_RSD = 0.004
+#: log2 of the HLL sketch size: relative standard error is about 1.04 / sqrt(2**lg_k)
+#: (0.8% at 14, 0.4% at 16).
+DAU_LG_K = 14
+DEVICES_LG_K = 16
 #: Accuracy of the quantile summaries (relative rank error is 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_active_users(device_events: DataFrame, rsd: float = DAU_RSD) -> DataFrame:
-    """Estimated distinct devices that opened each app, per day and country."""
+def daily_device_sketches(device_events: DataFrame, lg_k: int = DAU_LG_K) -> DataFrame:
+    """One mergeable HLL sketch of the opening devices per day, app and country."""
     return (device_events.where(is_open())
             .groupBy(day_of("created_at").alias("date"), "app_id", "country")
-            .agg(F.approx_count_distinct(device_key(), rsd).cast("double").alias("dau_estimate")))
+            .agg(F.hll_sketch_agg(device_key(), lg_k).alias("devices_sketch")))
+
+
+def rollup_active_devices(sketches: DataFrame, *keys: str) -> DataFrame:
+    """Estimated distinct devices over any coarser grain of the daily sketches."""
+    return sketches.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("devices_sketch", True)).cast("double")
+        .alias("devices_estimate"))
+
+
+def approx_daily_active_users(device_events: DataFrame, lg_k: int = DAU_LG_K) -> DataFrame:
+    """Estimated distinct devices that opened each app, per day and country."""
+    return daily_device_sketches(device_events, lg_k).select(
+        "date", "app_id", "country",
+        F.hll_sketch_estimate("devices_sketch").cast("double").alias("dau_estimate"))
 
 
 def approx_purchase_revenue_quantiles(device_events: DataFrame, quantiles=(0.5, 0.9, 0.99),
@@ -42,10 +60,10 @@ def approx_purchase_revenue_quantiles(device_events: DataFrame, quantiles=(0.5,
                                         for i, n in enumerate(names)])
 
 
-def approx_devices_per_country(device_events: DataFrame, rsd: float = DEVICES_RSD) -> DataFrame:
+def approx_devices_per_country(device_events: DataFrame, lg_k: int = DEVICES_LG_K) -> DataFrame:
     """Estimated distinct advertising ids per country (NULL country a group)."""
     return (device_events.groupBy("country")
-            .agg(F.approx_count_distinct("advertising_id", rsd).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("advertising_id", lg_k)).cast("double")
                  .alias("devices_estimate")))
 
 

@@ -55,3 +55,18 @@ def test_quantiles_rank_within_1_percent(spark, tables_dir):
             ranks = [i + 1 for i, v in enumerate(vals) if v == r[col]]
             assert ranks, (r, col)
             assert min(abs(k - target) for k in ranks) <= 0.01 * n, (r, col)
+
+
+def test_weekly_rollup_of_daily_sketches(spark, tables_dir):
+    ev = spark.read.parquet(f"{tables_dir}/device_events.parquet")
+    weekly = approx.rollup_active_devices(
+        approx.daily_device_sketches(ev).withColumn("week", F.date_trunc("week", "date")),
+        "week", "app_id")
+    exact = (ev.where(is_open())
+             .groupBy(F.date_trunc("week", day_of("created_at")).alias("week"), "app_id")
+             .agg(F.count_distinct(device_key()).alias("exact")))
+    rows = weekly.join(exact, [weekly["week"].eqNullSafe(exact["week"]),
+                               weekly["app_id"].eqNullSafe(exact["app_id"])]).collect()
+    assert rows and len(rows) == exact.count()
+    for r in rows:
+        assert _within(r["devices_estimate"], r["exact"], 0.05, 20, 1), r
