@@ -15,8 +15,17 @@ from pyspark.sql import functions as F
 
 
 def one_per_id(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per ``key`` where copies of a key are identical rows."""
-    return df.dropDuplicates([key])
+    """One row per ``key`` where copies of a key are identical rows.
+
+    Because copies are whole-row duplicates, a hash ``distinct`` over the
+    (already projected) columns gives one row per key. It plans as a hash
+    aggregate with map-side combining; ``dropDuplicates([key])`` would need
+    ``first()`` over every other column, which Spark runs as a sort-based
+    aggregate. ``key`` names the identity the caller relies on.
+    """
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column")
+    return df.distinct()
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:

@@ -11,13 +11,29 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_CHECKED: dict[tuple, bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     The check scans at most ``max_rows + 1`` rows, so its cost is bounded
-    whatever the size of ``df``.
+    whatever the size of ``df``. Answers are remembered per plan and set of
+    input files, so a dimension read by several reports is counted once; a
+    rewritten table has new file names and is counted again.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    try:
+        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    except Exception:  # plans without file inputs are simply not remembered
+        key = None
+    if key is not None and key in _CHECKED:
+        return _CHECKED[key]
+    fits = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        if len(_CHECKED) > 4096:
+            _CHECKED.clear()
+        _CHECKED[key] = fits
+    return fits
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

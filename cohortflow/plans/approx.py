@@ -78,3 +78,14 @@ def run_approx_purchase_revenue_quantiles(spark, tables_dir):
 
 def run_approx_devices_per_country(spark, tables_dir):
     return approx_devices_per_country(Tables(spark, tables_dir).device_events)
+
+
+def weekly_active_devices(device_events: DataFrame) -> DataFrame:
+    """Estimated distinct devices per app and ISO week, unioned from the daily sketches."""
+    daily = daily_device_sketches(device_events).withColumn("week", F.date_trunc("week", "date"))
+    return rollup_active_devices(daily.withColumn("week", F.to_date("week")), "week", "app_id")
+
+
+def run_weekly_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return weekly_active_devices(Tables(spark, tables_dir).device_events)

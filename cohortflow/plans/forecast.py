@@ -126,3 +126,10 @@ def run_ltv_d30_forecast(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_O
     cells = cohort_metrics(t.device_events, t.daily_ad_revenue, t.publisher_apps, as_of=as_of)
     return ltv_d30_forecast(cells, t.campaigns, as_of)
 
+
+
+def run_forecast_backtest(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    t = Tables(spark, tables_dir)
+    cells = cohort_metrics(t.device_events, t.daily_ad_revenue, t.publisher_apps, as_of=as_of)
+    return backtest(cells, t.campaigns, as_of)
