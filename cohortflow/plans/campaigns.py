@@ -104,14 +104,22 @@ def cost_per_install(spend_totals: DataFrame) -> DataFrame:
     return out.withColumn("cpi", F.when(F.col("installs") != 0, F.col("spend") / F.col("installs")))
 
 
-def advertiser_report(network_report: DataFrame, first_day, last_day) -> DataFrame:
-    """Impressions, clicks, completions and spend by day, campaign, country and device type."""
+def advertiser_report(network_report: DataFrame, first_day, last_day,
+                      max_rows: int | None = None) -> DataFrame:
+    """Impressions, clicks, completions and spend by day, campaign, country and device type.
+
+    ``max_rows`` optionally caps the report to its first rows in dimension
+    order, as a paged vendor answer would be; by default every row is kept.
+    """
     day = parse_day("date")
-    return (network_report.where(day.between(as_date(first_day), as_date(last_day)))
-            .groupBy(day.alias("date"), F.col("campaignName").alias("campaign_name"),
-                     F.col("country"), F.col("deviceType").alias("device_type"))
-            .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
-                 F.sum("completions").alias("completions"), F.sum("spend").alias("spend")))
+    out = (network_report.where(day.between(as_date(first_day), as_date(last_day)))
+           .groupBy(day.alias("date"), F.col("campaignName").alias("campaign_name"),
+                    F.col("country"), F.col("deviceType").alias("device_type"))
+           .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
+                F.sum("completions").alias("completions"), F.sum("spend").alias("spend")))
+    if max_rows is not None:
+        out = out.orderBy("date", "campaign_name", "country", "device_type").limit(max_rows)
+    return out
 
 
 def campaign_name_blend_coverage(network_report: DataFrame, campaigns: DataFrame) -> DataFrame:
