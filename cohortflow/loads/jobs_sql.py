@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the load jobs leave behind."""
+"""SQL (DuckDB dialect) stating the expected result stating what the load jobs leave behind."""
 
 _REPORT_KEY = "date, app_id, campaign_id, country, site_id"
 

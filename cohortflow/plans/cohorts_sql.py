@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the cohort reports return.
+"""SQL (DuckDB dialect) stating the expected result stating what the cohort reports return.
 
 Each constant reads the source tables registered as views under their own
 names; the test suite compares the Spark plans with these results. Days are

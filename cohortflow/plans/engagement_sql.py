@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the engagement reports."""
+"""SQL (DuckDB dialect) stating the expected result for the engagement reports."""
 
 _USERS = """
 ev AS (

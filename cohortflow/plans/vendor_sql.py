@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the vendor payload, mediation and quality queries."""
+"""SQL (DuckDB dialect) stating the expected result for the vendor payload, mediation and quality queries."""
 
 FLATTEN_MEDIATION_REPORT_SQL = """
 SELECT fetched_at, date, appKey AS app_key, appName AS app_name, country, platform,

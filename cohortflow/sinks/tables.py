@@ -59,9 +59,21 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     w.parquet(path)
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution size the resulting files:
+    small partitions are coalesced and a hot partition (one day holding a
+    large share of the rows) is split over several tasks, instead of every
+    task writing one small file per partition value.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df``; other partitions stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, partition_by).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
@@ -109,6 +121,24 @@ class SnapshotTable:
             raise FileNotFoundError(f"no snapshot in {self.root}")
         return self.spark.read.parquet(self.path(v))
 
+    def create(self, df: DataFrame) -> None:
+        self.commit(df)
+
+    def max_of(self, column: str, newest_partition_only: bool = False):
+        from pyspark.sql import functions as F
+        return self.read().agg(F.max(column)).first()[0]
+
+    def upsert(self, increment: DataFrame, keys: Sequence[str], **merge_options) -> int:
+        """Commit ``read()`` upserted with ``increment`` as the next snapshot; return its rows."""
+        from pyspark.sql import Observation
+        from pyspark.sql import functions as F
+
+        from cohortflow.operators.merge import upsert
+        obs = Observation("snapshot_upsert")
+        merged = upsert(self.read(), increment, keys, **merge_options)
+        self.commit(merged.observe(obs, F.count(F.lit(1)).alias("rows")))
+        return int(obs.get["rows"])
+
     def commit(self, df: DataFrame, version: int | None = None) -> int:
         if version is None:
             cur = self.current_version()
@@ -122,3 +152,100 @@ class SnapshotTable:
             remove_own(self.spark, old)
         self._written = self._written[-self.keep:]
         return version
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by one column whose value is fixed by the row's key.
+
+    An upsert reads only the partitions the increment touches, merges them,
+    stages the result and overwrites just those partitions (dynamic partition
+    overwrite), so its cost follows the increment, not the table. This is
+    correct only when a key can never move between partitions: the partition
+    column is part of the key, or a function of it (for example the load day
+    of an event id whose copies are identical).
+
+    ``partition_expr`` derives the partition column when the rows do not
+    carry it; the derived column is dropped again by :meth:`read`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_col: str,
+                 partition_expr=None, columns: Sequence[str] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_col = partition_col
+        self.partition_expr = partition_expr
+        self.columns = list(columns) if columns else None
+
+    def exists(self) -> bool:
+        """True once a write has committed a partition (or the marker) into ``root``."""
+        prefix = f"{self.partition_col}="
+        return any(n == "_SUCCESS" or n.startswith(prefix)
+                   for n in list_children(self.spark, self.root))
+
+    def _with_partition(self, df: DataFrame) -> DataFrame:
+        if self.partition_expr is None:
+            return df
+        return df.withColumn(self.partition_col, self.partition_expr)
+
+    def _read_raw(self) -> DataFrame:
+        return self.spark.read.option("basePath", self.root).parquet(self.root)
+
+    def read(self) -> DataFrame:
+        """The table's rows, in the column order it was given (derived column dropped)."""
+        df = self._read_raw()
+        if self.partition_expr is not None:
+            df = df.drop(self.partition_col)
+        return df.select(*self.columns) if self.columns else df
+
+    def create(self, df: DataFrame) -> None:
+        replace_partitions(self._with_partition(df), self.root, [self.partition_col])
+
+    def partition_values(self) -> list[str]:
+        """Partition values present, as written in the folder names (NULL excluded)."""
+        prefix = f"{self.partition_col}="
+        return [n[len(prefix):] for n in list_children(self.spark, self.root)
+                if n.startswith(prefix) and n != f"{prefix}__HIVE_DEFAULT_PARTITION__"]
+
+    def max_of(self, column: str, newest_partition_only: bool = False):
+        """The largest ``column`` value; with ``newest_partition_only`` only the newest
+        partition is scanned (valid when the partition is the day of ``column``)."""
+        from pyspark.sql import functions as F
+        df = self._read_raw()
+        values = self.partition_values()
+        if newest_partition_only and values:
+            df = df.where(F.col(self.partition_col) == F.lit(max(values)).cast(
+                df.schema[self.partition_col].dataType))
+        return df.agg(F.max(column)).first()[0]
+
+    def upsert(self, increment: DataFrame, keys: Sequence[str], **merge_options) -> int:
+        """Upsert ``increment`` on ``keys``, rewriting only the touched partitions.
+
+        Returns the number of rows written to the touched partitions.
+        """
+        from pyspark.sql import functions as F
+
+        from cohortflow.operators.merge import upsert
+        from cohortflow.session import run_dir
+
+        inc = self._with_partition(increment)
+        columns = increment.columns
+        # The touched partition values are bounded by the calendar, not the data.
+        touched = [r[0] for r in inc.select(self.partition_col).distinct().collect()]
+        schema = inc.select(*columns, self.partition_col).schema
+        current = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
+        values = [v for v in touched if v is not None]
+        hit = F.col(self.partition_col).isin(values) if values else F.lit(False)
+        if None in touched:
+            hit = hit | F.col(self.partition_col).isNull()
+        current = current.where(hit).select(*columns, self.partition_col)
+        merged = upsert(current, inc.select(*columns, self.partition_col), keys, **merge_options)
+        staging = run_dir(self.spark, "stage-partitions")
+        from pyspark.sql import Observation
+        obs = Observation("partition_upsert")
+        (rebalanced(merged.observe(obs, F.count(F.lit(1)).alias("rows")), [self.partition_col])
+         .write.partitionBy(self.partition_col).parquet(staging))
+        staged = self.spark.read.schema(schema).option("basePath", staging).parquet(staging)
+        replace_partitions(staged.select(*columns, self.partition_col), self.root,
+                           [self.partition_col])
+        remove_own(self.spark, staging)
+        return int(obs.get["rows"])

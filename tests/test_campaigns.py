@@ -1,4 +1,4 @@
-"""Campaign reports against their reference SQL."""
+"""Campaign reports against their expected-result SQL."""
 
 import pytest
 
@@ -17,7 +17,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("runner,query", CASES)
-def test_matches_reference_sql(spark, tables_dir, compare, runner, query):
+def test_matches_expected_sql(spark, tables_dir, compare, runner, query):
     compare(getattr(campaigns, runner)(spark, tables_dir), getattr(sql, query))
 
 

@@ -1,4 +1,4 @@
-"""Cohort reports against their reference SQL, plus hand-worked cases."""
+"""Cohort reports against their expected-result SQL, plus hand-worked cases."""
 
 from cohortflow.plans import cohorts
 from cohortflow.plans import cohorts_sql as sql

@@ -1,4 +1,4 @@
-"""Engagement reports against their reference SQL."""
+"""Engagement reports against their expected-result SQL."""
 
 import pytest
 
@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("runner,query", CASES)
-def test_matches_reference_sql(spark, tables_dir, compare, runner, query):
+def test_matches_expected_sql(spark, tables_dir, compare, runner, query):
     compare(getattr(engagement, runner)(spark, tables_dir), getattr(sql, query))
 
 

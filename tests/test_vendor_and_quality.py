@@ -1,4 +1,4 @@
-"""Payload flattening, mediation metrics and quality profiles against reference SQL."""
+"""Payload flattening, mediation metrics and quality profiles against expected-result SQL."""
 
 import pytest
 
@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("runner,query", CASES, ids=[q for _, q in CASES])
-def test_matches_reference_sql(spark, tables_dir, compare, runner, query):
+def test_matches_expected_sql(spark, tables_dir, compare, runner, query):
     compare(runner(spark, tables_dir), getattr(sql, query))
 
 
