@@ -8,6 +8,8 @@ country of its earliest event (smallest non-NULL value among ties).
 Per-user facts are computed with grouped aggregations (partial aggregation
 before the shuffle), never with windows over the user: the all-zero
 advertising id of limit-ad-tracking devices makes one user per app very large.
+Reports that read the per-user table twice (cohort sizes and a join)
+materialise it once in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from cohortflow.operators.dedupe import one_per_id
 from cohortflow.operators.joins import checked_broadcast
 from cohortflow.plans.cohorts import daily_ad_revenue_by_app
 from cohortflow.plans.params import REPORT_AS_OF, TRIANGLE_MAX_AGE
-from cohortflow.session import use_utc
+from cohortflow.session import materialize, use_utc
 from cohortflow.sources.tables import Tables
 
 USER = ("app_id", "user_device")
@@ -63,7 +65,7 @@ def _age_grid(cohorts: DataFrame, as_of, max_age: int) -> DataFrame:
 def retention_matrix(device_events: DataFrame, as_of=REPORT_AS_OF,
                      max_age: int = TRIANGLE_MAX_AGE) -> DataFrame:
     """Share of each install cohort (day, app) that opened the app at each age 0..max_age."""
-    u = users(device_events).select(*USER, "install_date")
+    u = materialize(users(device_events).select(*USER, "install_date"))
     cohorts = u.groupBy("install_date", "app_id").agg(F.count(F.lit(1)).alias("cohort_users"))
     active = (open_days(device_events).join(u, list(USER))
               .withColumn("age", F.datediff("day", "install_date"))
@@ -90,7 +92,7 @@ def cohort_iap_revenue_per_install(device_events: DataFrame, as_of=REPORT_AS_OF,
     Revenue at age ``a`` counts the cohort's purchases dated up to
     ``install_date + a``, including purchases dated before the install.
     """
-    u = users(device_events).select(*USER, "install_date")
+    u = materialize(users(device_events).select(*USER, "install_date"))
     cohorts = u.groupBy("install_date", "app_id").agg(F.count(F.lit(1)).alias("cohort_users"))
     bought = (with_device(counted_purchases(device_events)
                           .where(F.col("revenue").isNotNull() & F.col("created_at").isNotNull()))
@@ -125,7 +127,7 @@ def payer_conversion(device_events: DataFrame, within_days: int = 7) -> DataFram
 
 def day_n_retention(device_events: DataFrame, as_of=REPORT_AS_OF, days=(1, 7)) -> DataFrame:
     """Day-N retention by activity day and user country, for each N in ``days``."""
-    u = users(device_events)
+    u = materialize(users(device_events))
     cohorts = (u.groupBy("install_date", "country").agg(F.count(F.lit(1)).alias("cohort_users"))
                .withColumn("day_n", F.explode(F.array(*[F.lit(n) for n in days])))
                .withColumn("date", F.date_add("install_date", F.col("day_n")))

@@ -24,7 +24,7 @@ from cohortflow.functions.columns import as_date
 from cohortflow.operators.joins import checked_broadcast
 from cohortflow.plans.cohorts import cohort_metrics
 from cohortflow.plans.params import REPORT_AS_OF
-from cohortflow.session import use_utc
+from cohortflow.session import materialize, use_utc
 from cohortflow.sources.tables import Tables
 
 BASIS_HORIZONS = (1, 2, 3, 4, 5, 6, 7, 14)
@@ -79,7 +79,7 @@ def horizon_multipliers(curves: DataFrame, min_mature: int = 3) -> tuple[DataFra
 def ltv_d30_forecast(cells: DataFrame, campaigns: DataFrame, as_of=REPORT_AS_OF,
                      min_mature: int = 3) -> DataFrame:
     """Forecast (or, for mature cohorts, actual) day-30 revenue per campaign cohort."""
-    curves = campaign_cohort_curves(cells, campaigns, as_of)
+    curves = materialize(campaign_cohort_curves(cells, campaigns, as_of))
     per_campaign, pooled = horizon_multipliers(curves, min_mature)
     basis = _basis(F.col("observed_days"))
     c = curves.withColumn("basis_horizon", F.when(F.col("observed_days") < TARGET_HORIZON, basis))
@@ -107,8 +107,8 @@ def backtest(cells: DataFrame, campaigns: DataFrame, as_of=REPORT_AS_OF,
     is left out of its own multiplier). Returns mean absolute error of the
     forecast and of the naive "no further growth" guess.
     """
-    curves = campaign_cohort_curves(cells, campaigns, as_of).where(
-        F.col("observed_days") >= TARGET_HORIZON)
+    curves = materialize(campaign_cohort_curves(cells, campaigns, as_of).where(
+        F.col("observed_days") >= TARGET_HORIZON))
     by_campaign = curves.groupBy("campaign_name").agg(
         F.sum(f"d{TARGET_HORIZON}").alias("__t"), F.sum(f"d{basis_horizon}").alias("__b"))
     c = curves.join(by_campaign, curves["campaign_name"].eqNullSafe(by_campaign["campaign_name"]))

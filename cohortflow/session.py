@@ -38,3 +38,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write into the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan:
+    the branches then read the checkpoint instead of recomputing it, and a
+    lost executor costs a re-read rather than a recomputation from scratch.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
