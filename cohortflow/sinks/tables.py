@@ -229,23 +229,23 @@ class PartitionedTable:
 
         inc = self._with_partition(increment)
         columns = increment.columns
+        stored = columns if self.partition_col in columns else columns + [self.partition_col]
         # The touched partition values are bounded by the calendar, not the data.
         touched = [r[0] for r in inc.select(self.partition_col).distinct().collect()]
-        schema = inc.select(*columns, self.partition_col).schema
+        schema = inc.select(*stored).schema
         current = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
         values = [v for v in touched if v is not None]
         hit = F.col(self.partition_col).isin(values) if values else F.lit(False)
         if None in touched:
             hit = hit | F.col(self.partition_col).isNull()
-        current = current.where(hit).select(*columns, self.partition_col)
-        merged = upsert(current, inc.select(*columns, self.partition_col), keys, **merge_options)
+        current = current.where(hit).select(*stored)
+        merged = upsert(current, inc.select(*stored), keys, **merge_options)
         staging = run_dir(self.spark, "stage-partitions")
         from pyspark.sql import Observation
         obs = Observation("partition_upsert")
         (rebalanced(merged.observe(obs, F.count(F.lit(1)).alias("rows")), [self.partition_col])
          .write.partitionBy(self.partition_col).parquet(staging))
         staged = self.spark.read.schema(schema).option("basePath", staging).parquet(staging)
-        replace_partitions(staged.select(*columns, self.partition_col), self.root,
-                           [self.partition_col])
+        replace_partitions(staged.select(*stored), self.root, [self.partition_col])
         remove_own(self.spark, staging)
         return int(obs.get["rows"])

@@ -34,3 +34,12 @@ def test_horizons_never_fall(spark, tables_dir):
         cond = F.col(a).isNotNull() & (F.coalesce(F.col(b), F.lit(-1.0)) < F.col(a) - 1e-9)
         bad = cond if bad is None else bad | cond
     assert df.where(bad).count() == 0
+
+
+def test_new_users_sum_to_all_users(spark, tables_dir):
+    from cohortflow.plans import engagement
+    ev = Tables(spark, tables_dir).device_events
+    total = engagement.new_users_daily(ev).agg(F.sum("new_users")).first()[0]
+    users = ev.select("app_id", F.coalesce("advertising_id", "developer_device_id").alias("d")) \
+        .where(F.col("d").isNotNull()).distinct().count()
+    assert total == users
