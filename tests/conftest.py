@@ -44,8 +44,8 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
