@@ -49,3 +49,27 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+#: Session settings the jobs are designed for on a large cluster.
+RECOMMENDED_CONF = {
+    # Re-plan at run time from measured sizes: broadcast small sides, coalesce small partitions.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Split a join partition holding a hot key (such as the all-zero advertising id).
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let the rebalance hint before partitioned writes split hot output partitions.
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Cohort and activity days are UTC days.
+    "spark.sql.session.timeZone": "UTC",
+    # Parquet splits of about one HDFS/object-store block per task.
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def apply_recommended_conf(builder):
+    """Add :data:`RECOMMENDED_CONF` to a ``SparkSession.builder``."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
