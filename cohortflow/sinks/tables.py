@@ -70,11 +70,17 @@ def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay."""
-    (rebalanced(df, partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
+                       rebalance: bool = True) -> None:
+    """Overwrite only the partitions present in ``df``; other partitions stay.
+
+    ``rebalance=False`` skips the regrouping shuffle for input that is already
+    clustered by partition (such as a staged partitioned copy).
+    """
+    out = rebalanced(df, partition_by) if rebalance else df
+    (out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by).parquet(path))
 
 
 _SNAPSHOT = re.compile(r"^snapshot=(\d+)$")
@@ -246,6 +252,6 @@ class PartitionedTable:
         (rebalanced(merged.observe(obs, F.count(F.lit(1)).alias("rows")), [self.partition_col])
          .write.partitionBy(self.partition_col).parquet(staging))
         staged = self.spark.read.schema(schema).option("basePath", staging).parquet(staging)
-        replace_partitions(staged.select(*stored), self.root, [self.partition_col])
+        replace_partitions(staged.select(*stored), self.root, [self.partition_col], rebalance=False)
         remove_own(self.spark, staging)
         return int(obs.get["rows"])
