@@ -223,10 +223,17 @@ class PartitionedTable:
                 df.schema[self.partition_col].dataType))
         return df.agg(F.max(column)).first()[0]
 
-    def upsert(self, increment: DataFrame, keys: Sequence[str], **merge_options) -> int:
+    def upsert(self, increment: DataFrame, keys: Sequence[str], stage_key: str | None = None,
+               **merge_options) -> int:
         """Upsert ``increment`` on ``keys``, rewriting only the touched partitions.
 
-        Returns the number of rows written to the touched partitions.
+        The merged partitions are first written completely to a staging folder,
+        then copied over the live ones. With ``stage_key`` (a streaming batch
+        id) the staging folder lives under ``<root>/_staging/<stage_key>`` and
+        is kept until the copy has finished: a replay of the same key that
+        finds a complete staged copy only repeats the copy, so a crash in the
+        middle of the partition overwrite loses nothing. Returns the number of
+        rows written to the touched partitions (0 when a staged copy is reused).
         """
         from pyspark.sql import functions as F
 
@@ -236,9 +243,19 @@ class PartitionedTable:
         inc = self._with_partition(increment)
         columns = increment.columns
         stored = columns if self.partition_col in columns else columns + [self.partition_col]
+        schema = inc.select(*stored).schema
+        if stage_key is not None:
+            staging = f"{self.root}/_staging/{stage_key}"
+            if path_exists(self.spark, f"{staging}/_SUCCESS"):
+                staged = self.spark.read.schema(schema).option("basePath", staging).parquet(staging)
+                replace_partitions(staged.select(*stored), self.root, [self.partition_col],
+                                   rebalance=False)
+                remove_own(self.spark, staging)
+                return 0
+        else:
+            staging = run_dir(self.spark, "stage-partitions")
         # The touched partition values are bounded by the calendar, not the data.
         touched = [r[0] for r in inc.select(self.partition_col).distinct().collect()]
-        schema = inc.select(*stored).schema
         current = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
         values = [v for v in touched if v is not None]
         hit = F.col(self.partition_col).isin(values) if values else F.lit(False)
@@ -246,11 +263,10 @@ class PartitionedTable:
             hit = hit | F.col(self.partition_col).isNull()
         current = current.where(hit).select(*stored)
         merged = upsert(current, inc.select(*stored), keys, **merge_options)
-        staging = run_dir(self.spark, "stage-partitions")
         from pyspark.sql import Observation
         obs = Observation("partition_upsert")
         (rebalanced(merged.observe(obs, F.count(F.lit(1)).alias("rows")), [self.partition_col])
-         .write.partitionBy(self.partition_col).parquet(staging))
+         .write.mode("overwrite").partitionBy(self.partition_col).parquet(staging))
         staged = self.spark.read.schema(schema).option("basePath", staging).parquet(staging)
         replace_partitions(staged.select(*stored), self.root, [self.partition_col], rebalance=False)
         remove_own(self.spark, staging)

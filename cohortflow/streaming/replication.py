@@ -24,7 +24,7 @@ from cohortflow.loads.restatement import read_partitioned, replace_date_partitio
 from cohortflow.operators.merge import upsert, upsert_if_newer
 from cohortflow.operators.dedupe import latest_per_key
 from cohortflow.plans.mediation import flatten_mediation
-from cohortflow.sinks.tables import SnapshotTable, path_exists
+from cohortflow.sinks.tables import PartitionedTable, SnapshotTable, path_exists
 
 
 def _landing_stream(spark: SparkSession, landing: str, schema: StructType,
@@ -42,21 +42,35 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
 
 def stream_upsert(spark: SparkSession, landing: str, schema: StructType, target_root: str,
                   checkpoint: str, keys: Sequence[str] = ("id",), order_by: str = "loaded_at",
-                  max_files: int = 1, name: str = "stream_upsert") -> SnapshotTable:
-    """Drain ``landing`` into a snapshot target, upserting each micro-batch on ``keys``.
+                  max_files: int = 1, name: str = "stream_upsert",
+                  partition_day_of: str | None = None):
+    """Drain ``landing`` into a target, upserting each micro-batch on ``keys``.
 
     Copies of a key within a batch are reduced to its latest ``order_by`` row.
+    With ``partition_day_of`` (a timestamp column fixed per key, such as the
+    load time of identical event copies) the target is a
+    :class:`PartitionedTable` and a batch rewrites only the days it touches,
+    staged under its batch id so that a replay after a crash completes it.
+    Otherwise the target is a :class:`SnapshotTable` committed per batch id.
     """
-    table = SnapshotTable(spark, target_root)
+    if partition_day_of is not None:
+        table = PartitionedTable(spark, target_root, f"{partition_day_of}_day",
+                                 F.to_date(F.col(partition_day_of)),
+                                 [f.name for f in schema.fields])
+    else:
+        table = SnapshotTable(spark, target_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        inc = latest_per_key(batch, list(keys), order_by)
+        if isinstance(table, PartitionedTable):
+            if table.exists():
+                table.upsert(inc, keys, stage_key=f"batch={batch_id}")
+            else:
+                table.create(inc)
+            return
         if batch_id in table.versions():
             return
-        inc = latest_per_key(batch, list(keys), order_by)
-        if table.exists():
-            merged = upsert(table.read(), inc, keys)
-        else:
-            merged = inc
+        merged = upsert(table.read(), inc, keys) if table.exists() else inc
         table.commit(merged, version=batch_id)
 
     _run(_landing_stream(spark, landing, schema, max_files), handle, checkpoint, name)

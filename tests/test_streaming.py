@@ -65,3 +65,34 @@ def test_stream_sync_keeps_latest_whatever_the_order(spark, scratch_dir):
     table = stream_sync_latest(spark, landing, newer.schema, **kwargs)
     assert sorted((str(r["k"]), r["v"]) for r in table.read().collect()) == \
         [("None", 7), ("None", 8), ("a", 2)]
+
+
+def test_partitioned_upsert_replay_finishes_an_interrupted_copy(spark, scratch_dir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from cohortflow.sinks import tables
+    schema = "id bigint, loaded_at timestamp, v string"
+    t0 = dt.datetime(2024, 1, 1, 5)
+    table = tables.PartitionedTable(spark, os.path.join(scratch_dir, "t"), "loaded_at_day",
+                                    F.to_date("loaded_at"), ["id", "loaded_at", "v"])
+    table.create(spark.createDataFrame([(1, t0, "a"), (2, t0, "b")], schema))
+    inc = spark.createDataFrame([(2, t0, "b2"), (3, t0 + dt.timedelta(days=1), "c")], schema)
+
+    real = tables.replace_partitions
+    calls = {"n": 0}
+
+    def crash_once(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("executor lost while copying")  # made-up failure for the test
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(tables, "replace_partitions", crash_once)
+    try:
+        table.upsert(inc, ["id"], stage_key="batch=7")
+    except RuntimeError:
+        pass
+    assert os.path.exists(os.path.join(scratch_dir, "t", "_staging", "batch=7", "_SUCCESS"))
+    table.upsert(inc, ["id"], stage_key="batch=7")
+    assert sorted((r["id"], r["v"]) for r in table.read().collect()) == [(1, "a"), (2, "b2"), (3, "c")]
+    assert not os.path.exists(os.path.join(scratch_dir, "t", "_staging", "batch=7"))
