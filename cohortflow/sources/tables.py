@@ -31,9 +31,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).device_events``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, d).device_events``.
+
+    The data's days and timestamps are UTC, so opening a folder pins the
+    session time zone to UTC.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
+        from cohortflow.session import use_utc
+        use_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
 
