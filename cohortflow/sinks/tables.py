@@ -224,7 +224,7 @@ class PartitionedTable:
         return df.agg(F.max(column)).first()[0]
 
     def upsert(self, increment: DataFrame, keys: Sequence[str], stage_key: str | None = None,
-               **merge_options) -> int:
+               merge=None, **merge_options) -> int:
         """Upsert ``increment`` on ``keys``, rewriting only the touched partitions.
 
         The merged partitions are first written completely to a staging folder,
@@ -234,6 +234,8 @@ class PartitionedTable:
         finds a complete staged copy only repeats the copy, so a crash in the
         middle of the partition overwrite loses nothing. Returns the number of
         rows written to the touched partitions (0 when a staged copy is reused).
+        ``merge(current, increment, keys, **merge_options)`` combines the touched
+        partitions with the increment; it defaults to a plain upsert.
         """
         from pyspark.sql import functions as F
 
@@ -262,7 +264,7 @@ class PartitionedTable:
         if None in touched:
             hit = hit | F.col(self.partition_col).isNull()
         current = current.where(hit).select(*stored)
-        merged = upsert(current, inc.select(*stored), keys, **merge_options)
+        merged = (merge or upsert)(current, inc.select(*stored), keys, **merge_options)
         from pyspark.sql import Observation
         obs = Observation("partition_upsert")
         (rebalanced(merged.observe(obs, F.count(F.lit(1)).alias("rows")), [self.partition_col])

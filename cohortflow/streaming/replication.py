@@ -79,14 +79,29 @@ def stream_upsert(spark: SparkSession, landing: str, schema: StructType, target_
 
 def stream_sync_latest(spark: SparkSession, landing: str, schema: StructType, target_root: str,
                        checkpoint: str, keys: Sequence[str], order_by: str = "loaded_at",
-                       max_files: int = 1, name: str = "stream_sync") -> SnapshotTable:
+                       max_files: int = 1, name: str = "stream_sync",
+                       partition_col: str | None = None):
     """Drain ``landing`` keeping, per key, the rows with the latest ``order_by`` (ties kept).
 
     A stored row is replaced only by a newer one, whatever the arrival order.
+    With ``partition_col`` (a key column, such as a report date) the target is
+    a :class:`PartitionedTable` and a batch reads and rewrites only the
+    partitions it touches; otherwise it is a :class:`SnapshotTable`.
     """
-    table = SnapshotTable(spark, target_root)
+    if partition_col is not None:
+        table = PartitionedTable(spark, target_root, partition_col, None,
+                                 [f.name for f in schema.fields])
+    else:
+        table = SnapshotTable(spark, target_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if isinstance(table, PartitionedTable):
+            if table.exists():
+                table.upsert(batch, keys, stage_key=f"batch={batch_id}", merge=upsert_if_newer,
+                             order_by=order_by)
+            else:
+                table.create(upsert_if_newer(batch.where(F.lit(False)), batch, keys, order_by))
+            return
         if batch_id in table.versions():
             return
         if table.exists():

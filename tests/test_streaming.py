@@ -96,3 +96,21 @@ def test_partitioned_upsert_replay_finishes_an_interrupted_copy(spark, scratch_d
     table.upsert(inc, ["id"], stage_key="batch=7")
     assert sorted((r["id"], r["v"]) for r in table.read().collect()) == [(1, "a"), (2, "b2"), (3, "c")]
     assert not os.path.exists(os.path.join(scratch_dir, "t", "_staging", "batch=7"))
+
+
+def test_stream_sync_into_date_partitions(spark, scratch_dir):
+    schema = "date date, k string, loaded_at timestamp, v int"
+    landing = os.path.join(scratch_dir, "landing")
+    d, t0 = dt.date(2024, 1, 1), dt.datetime(2024, 1, 1)
+    newer = spark.createDataFrame([(d, "a", t0 + dt.timedelta(days=2), 2), (d, None, t0, 7)], schema)
+    older = spark.createDataFrame([(d, "a", t0, 1), (d, None, t0, 8),
+                                   (d + dt.timedelta(days=1), "b", t0, 3)], schema)
+    kwargs = dict(target_root=os.path.join(scratch_dir, "t"), checkpoint=os.path.join(scratch_dir, "cp"),
+                  keys=["date", "k"], partition_col="date")
+    newer.coalesce(1).write.parquet(landing)
+    stream_sync_latest(spark, landing, newer.schema, **kwargs)
+    older.coalesce(1).write.mode("append").parquet(landing)
+    table = stream_sync_latest(spark, landing, newer.schema, **kwargs)
+    assert table.read().columns == ["date", "k", "loaded_at", "v"]
+    assert sorted((str(r["k"]), r["v"]) for r in table.read().collect()) == \
+        [("None", 7), ("None", 8), ("a", 2), ("b", 3)]
