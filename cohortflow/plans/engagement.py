@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import as_date, counted_purchase, day_of, device_key, is_open
 from cohortflow.operators.dedupe import one_per_id
-from cohortflow.operators.joins import checked_broadcast
 from cohortflow.plans.cohorts import daily_ad_revenue_by_app
 from cohortflow.plans.params import REPORT_AS_OF, TRIANGLE_MAX_AGE
 from cohortflow.session import materialize, use_utc
