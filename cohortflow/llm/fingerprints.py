@@ -12,7 +12,7 @@ import bisect
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortflow.llm.text import bind, shingles, words
+from cohortflow.llm.text import bind, windows, words
 from cohortflow.sources.tables import read_table
 
 WIDTH = 5
@@ -28,9 +28,9 @@ def sketch(text: Column, width: int = WIDTH, scale: int = SCALE) -> Column:
     (or NULL) has an empty sketch.
     """
     threshold = F.lit(LEAST_ID + 2 ** 64 // scale)
-    hashes = bind(words(text), lambda w: shingles(w, width))
+    hashes = bind(words(text), lambda w: windows(w, width, short=True))
     return bind(hashes, lambda h: bind(
-        F.filter(h, lambda x: x < threshold),
+        F.array_distinct(F.filter(h, lambda x: x < threshold)),
         lambda low: F.when((F.size(low) == 0) & (F.size(h) > 0), F.array(F.array_min(h)))
         .otherwise(F.array_sort(low))))
 

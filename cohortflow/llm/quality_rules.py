@@ -3,7 +3,7 @@
 A line that very many different documents of one host repeat is navigation, a notice or a
 template rather than content. Lines are normalised and hashed, the distinct documents holding
 each are counted per host, lines above the limit count as removed, and a document that loses most
-of its words that way is rejected.
+of its text that way is rejected.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ REPEAT_WIDTH = 8
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """Words covered by windows of eight words that occur at least twice in the text."""
-    def covered(hashes: Column) -> Column:
+def _repeated_words(hashes: Column) -> Column:
+    """Words covered by windows that occur at least twice in the text, given the windows' hashes."""
+    def covered() -> Column:
         ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         repeated = bind(ordered, lambda o: F.filter(
             o, lambda x, i: ((i > 0) & (F.get(o, i - 1)["h"] == x["h"]))
@@ -33,8 +33,13 @@ def _repeated_words(tokens: Column) -> Column:
                                   (s + REPEAT_WIDTH).alias("end")),
             lambda a: a["n"])
 
-    return bind(windows(tokens, REPEAT_WIDTH), lambda hashes: F.when(
-        F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(covered(hashes)))
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(covered())
+
+
+def _without(text: Column, characters: str) -> Column:
+    for c in characters:
+        text = F.replace(text, F.lit(c), F.lit(""))
+    return text
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -50,8 +55,8 @@ def score_quality(docs: DataFrame, *, host: str = "source", line_limit: int = 20
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     kept, boilerplate_share``. A document fails the base rules with fewer than ``min_words`` words
     or more than ``max_repeat_share`` percent of them inside repeated eight-word windows. It is
-    kept if it passes and at least ``kept_share`` of its words lie outside lines that more than
-    ``line_limit`` different documents of its host contain.
+    kept if it passes and at least ``kept_share`` of its characters lie outside lines that more than
+    ``line_limit`` different documents of its host contain (compared in lower case, trimmed).
 
     Exact copies count as one document, so copying a page does not turn it into boilerplate. A
     NULL text has no words and fails; a NULL host is a host of its own; repeated rows each get
@@ -63,13 +68,13 @@ def score_quality(docs: DataFrame, *, host: str = "source", line_limit: int = 20
         F.xxhash64(text).alias("key"), F.hash(text).alias("key2"))
 
     lines = (keyed.select("host", "key", "key2", F.explode(F.split("text", "\n")).alias("line"))
-             .select("host", "key", "key2", words(F.lower("line")).alias("line"))
-             .select("host", "key", "key2", F.xxhash64("line").alias("line"), F.size("line").alias("n"))
+             .select("host", "key", "key2", F.lower(F.trim("line")).alias("line"))
+             .select("host", "key", "key2", F.xxhash64("line").alias("line"), F.length("line").alias("n"))
              .where("n > 0")
              .groupBy("host", "key", "key2", "line").agg(F.sum("n").alias("n")))
     common = (lines.groupBy("host", "line").agg(F.count("*").alias("documents"))
               .where(F.col("documents") > line_limit))
-    # Copies share a key, so both sums hold each word once per copy and their ratio is a document's.
+    # Copies share a key, so both sums hold each line once per copy and their ratio is a document's.
     shares = (lines.join(common, ["host", "line"], "left")
               .groupBy("host", "key", "key2")
               .agg((F.sum(F.when(F.col("documents").isNotNull(), F.col("n")).otherwise(0))
@@ -78,12 +83,13 @@ def score_quality(docs: DataFrame, *, host: str = "source", line_limit: int = 20
 
     n_words = F.col("n_words")
     counted = keyed.select("*", words(F.col("text")).alias("words")).select(
+        "*", windows(F.col("words"), REPEAT_WIDTH).alias("windows")).select(
         "doc_id", "host", "key", "key2",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.regexp_replace("text", "[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
+        (F.length("text") - F.length(_without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
         _repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
+        _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
     ).withColumn("base_failed", (n_words < min_words)
                  | (100 * F.col("n_repeat_words") > max_repeat_share * n_words))
     share = F.coalesce("boilerplate_share", F.lit(0.0))

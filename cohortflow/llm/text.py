@@ -21,14 +21,23 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
 
 
-def windows(tokens: Column, width: int) -> Column:
-    """A 64-bit hash of every run of ``width`` words; none for shorter texts."""
-    return F.when(F.size(tokens) < width, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(1), F.size(tokens) - (width - 1)),
-                    lambda i: F.xxhash64(F.slice(tokens, i, width))))
-
-
-def shingles(tokens: Column, width: int) -> Column:
-    """Distinct shingle hashes; a text of fewer words is one shingle, an empty one has none."""
-    return F.when((F.size(tokens) > 0) & (F.size(tokens) < width), F.array(F.xxhash64(tokens))
-                  ).otherwise(F.array_distinct(windows(tokens, width)))
+def windows(tokens: Column, width: int, short: bool = False) -> Column:
+    """A 64-bit hash of every run of ``width`` words.
+
+    A shorter text has none, or with ``short`` one for all of its words, if it has any.
+
+    Runs are built by joining the hashes of two shorter ones, so a run of eight costs three steps.
+    """
+    def extend(runs: Column, length: int, single: Column) -> Column:
+        if length == width:
+            return F.slice(runs, 1, F.greatest(F.size(single) - (width - 1), F.lit(0)))
+        if 2 * length <= width:
+            longer = F.transform(runs, lambda h, i: F.xxhash64(h, F.get(runs, i + length)))
+            return bind(longer, lambda x: extend(x, 2 * length, single))
+        longer = F.transform(runs, lambda h, i: F.xxhash64(h, F.get(single, i + length)))
+        return bind(longer, lambda x: extend(x, length + 1, single))
+
+    runs = bind(F.transform(tokens, lambda w: F.xxhash64(w)), lambda single: extend(single, 1, single))
+    if not short:
+        return runs
+    return F.when((F.size(tokens) > 0) & (F.size(tokens) < width), F.array(F.xxhash64(tokens))).otherwise(runs)
