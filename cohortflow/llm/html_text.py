@@ -9,6 +9,7 @@ judged by everything around it.
 from __future__ import annotations
 
 import html
+import math
 import random
 import re
 import zlib
@@ -103,22 +104,31 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     return found
 
 
-def features(path: tuple[str, ...], text: str, linked: int, cache: dict) -> np.ndarray:
-    """A block's hashed tag path and words, with its length, share of links and depth."""
-    if path not in cache:
-        vector = np.zeros(PATH_SIZE)
-        for name in path:
-            for part in PART.findall(name):
-                vector[zlib.crc32(part.encode()) % PATH_SIZE] = 1
-        cache[path] = vector
-    words = np.zeros(WORD_SIZE)
-    found = WORD.findall(text)
-    for word in found:
-        if word not in cache:
-            cache[word] = zlib.crc32(word.lower().encode()) % WORD_SIZE
-        words[cache[word]] += 1
-    return np.concatenate([cache[path], words / max(len(found), 1), [
-        np.log1p(len(text)) / 8, min(linked / max(len(text), 1), 1), len(path) / 10]])
+class Hashes(dict):
+    """Remembered hashes: a vector for each tag path, a place for each word."""
+
+    def __missing__(self, key: tuple[str, ...] | str) -> np.ndarray | int:
+        if isinstance(key, str):
+            self[key] = value = zlib.crc32(key.lower().encode()) % WORD_SIZE
+        else:
+            self[key] = value = np.zeros(PATH_SIZE)
+            for name in key:
+                for part in PART.findall(name):
+                    value[zlib.crc32(part.encode()) % PATH_SIZE] = 1
+        return value
+
+
+def features(found: list[tuple[tuple[str, ...], str, int]], hashes: Hashes) -> np.ndarray:
+    """For each block its hashed tag path and words, its length, share of links and depth."""
+    x = np.zeros((len(found), INPUT_SIZE))
+    look = hashes.__getitem__
+    for row, (path, text, linked) in zip(x, found):
+        row[:PATH_SIZE] = look(path)
+        if words := WORD.findall(text):
+            places = np.fromiter(map(look, words), dtype=np.int64, count=len(words))
+            row[PATH_SIZE:-3] = np.bincount(places, minlength=WORD_SIZE) / len(words)
+        row[-3:] = math.log1p(len(text)) / 8, min(linked / len(text), 1), len(path) / 10
+    return x
 
 
 class Labeller:
@@ -186,7 +196,7 @@ class Labeller:
                                        dnew * i * (1 - g ** 2)], axis=1)
             du += h.T @ gates[t]
             dh, dc = gates[t] @ u.T + passed, dnew * f + np.where(m, 0, dc)
-        return np.einsum("tbi,tbg->ig", x, gates), du, gates.sum(axis=(0, 1))
+        return x.reshape(-1, x.shape[2]).T @ gates.reshape(-1, gates.shape[2]), du, gates.sum(axis=(0, 1))
 
     def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], steps: int = STEPS, batch: int = 32, rate: float = 0.01) -> None:
         """Adam on batches of ``pages``, each its blocks' features and labels."""
@@ -272,25 +282,25 @@ def train_labeller(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Labeller:
     """
     texts = [text for row in pages.where(F.length("html") > 0).select("html", F.xxhash64("page_id", "html").alias("o"))
              .orderBy("o").limit(sample).collect() for _, text, _ in blocks(row["html"])] or ["no text"]
-    rng, cache, examples = random.Random(3), {}, []
+    rng, hashes, examples = random.Random(3), Hashes(), []
     for _ in range(LAYOUTS):
         page, labels = _layout(texts, rng)
         found = blocks(page)
         if found and len(found) == len(labels):
-            examples.append((np.array([features(*b, cache) for b in found]), np.array(labels, dtype=float)))
+            examples.append((features(found, hashes), np.array(labels, dtype=float)))
     labeller = Labeller()
     labeller.fit(examples)
     return labeller
 
 
-def main_texts(pages: list[str], labeller: Labeller, cache: dict) -> list[str]:
+def main_texts(pages: list[str], labeller: Labeller, hashes: Hashes) -> list[str]:
     """The article text of each page, its blocks joined by line breaks."""
     found = [blocks(p) for p in pages]
     texts = [""] * len(pages)
     order = sorted((i for i in range(len(pages)) if found[i]), key=lambda i: len(found[i]))
     for first in range(0, len(order), 64):
         part = order[first:first + 64]
-        x, mask = padded([np.array([features(*b, cache) for b in found[i]]) for i in part])
+        x, mask = padded([features(found[i], hashes) for i in part])
         chances = labeller.predict(x, mask)
         for k, i in enumerate(part):
             texts[i] = "\n".join(text for (_, text, _), chance in zip(found[i], chances[:, k]) if chance >= 0.5)
@@ -307,15 +317,15 @@ def extract_text(pages: DataFrame, *, sample: int = SAMPLE_PAGES) -> DataFrame:
     labeller = pages.sparkSession.sparkContext.broadcast(train_labeller(pages, sample))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache: dict = {}
+        hashes = Hashes()
         for batch in batches:
             for first in range(0, len(batch), 512):
                 part = batch.slice(first, 512)
-                texts = main_texts([p or "" for p in part["html"].to_pylist()], labeller.value, cache)
+                texts = main_texts([p or "" for p in part["html"].to_pylist()], labeller.value, hashes)
                 yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(texts, pa.string())],
                                                  ["page_id", "url", "text"])
-                if len(cache) > 300_000:
-                    cache.clear()
+                if len(hashes) > 300_000:
+                    hashes.clear()
 
     return (pages.select("page_id", "url", "html").mapInArrow(extract, "page_id bigint, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
