@@ -15,7 +15,7 @@ def encode(text: Column, tokenizer: str) -> Column:
     """The token ids of a text as ``array<int>``; a NULL text counts as empty and has none."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = [x for portion in in_portions(texts.fill_null("").to_pylist())
+        found = [x for portion in in_portions(texts)
                  for x in vocabulary(tokenizer).encode(portion)]
         ends = np.cumsum([0] + [len(x) for x in found])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),

@@ -140,7 +140,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
         own, end = vocabulary(tokenizer), np.array([end_id], dtype=np.uint32)
         for batch in batches:
             ids = iter(batch["doc_id"].to_pylist())
-            for portion in in_portions(batch["text"].fill_null("").to_pylist()):
+            for portion in in_portions(batch["text"]):
                 for x in own.encode(portion):
                     docs.append(next(ids))
                     found.append(np.concatenate([x, end]))

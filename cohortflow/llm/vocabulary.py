@@ -14,12 +14,14 @@ import os
 import re
 import unicodedata
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 #: Fragments that a task remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 200_000
 #: White space at which the usual split patterns begin a new piece.
 SPACES = " \n\t\r"
 #: Characters that only Python takes for white space.
@@ -160,12 +162,12 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def in_portions(texts: list[str], size: int = 1 << 20):
-    """``texts`` in runs of about ``size`` characters."""
+def in_portions(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
+    """``texts`` in runs of about ``size`` characters, NULL ones as empty texts."""
     portion, held = [], 0
     for text in texts:
-        portion.append(text)
-        held += len(text)
+        portion.append(text.as_py() or "")
+        held += len(portion[-1])
         if held >= size:
             yield portion
             portion, held = [], 0
