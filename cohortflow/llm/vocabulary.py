@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 
 #: Fragments that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 #: White space at which the usual split patterns begin a new piece.
 SPACES = " \n\t\r"
 #: Characters that only Python takes for white space.
@@ -52,13 +52,11 @@ class Vocabulary:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        self.path = path
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+            stored = json.load(file)
+        model = stored["model"]
+        self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         self.size = max([*model["vocab"].values(), *self.special.values()]) + 1
         alphabet = _byte_alphabet()
         self.end = model["end_of_word_suffix"] or ""
@@ -76,21 +74,32 @@ class Vocabulary:
         for token, i in self.special.items():
             self.pieces[i] = token.encode()
         self.lengths = np.array([len(p) for p in self.pieces], dtype=np.int64)
-        self._build(ranks, ends)
+        self._ranks = ranks, ends
         self.fragments = re.compile(self._pattern())
         self.seen: dict[str, bytes] = {}
 
-    def _build(self, ranks: dict[bytes, int], ends: dict[bytes, int]) -> None:
+    @functools.cached_property
+    def tokenizer(self):
+        """The file's own library, loaded for the first text that holds a special token."""
+        from tokenizers import Tokenizer
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @functools.cached_property
+    def encoder(self):
         """tiktoken's encoder: a rank for each piece, in the order of the ids, word ends first."""
         from tiktoken import Encoding
+        ranks, ends = self._ranks
         if self.end:
             ranks[b"\n"] = -1
         order = sorted(ends, key=ends.get) + sorted(ranks, key=ranks.get)
         known = ends | ranks
         self.ids = np.array([known[p] for p in order], dtype=np.int64)
-        self.encoder = Encoding("fragments", pat_str=r"[^\n ]+\n| " if self.end else PIECES,
-                                mergeable_ranks={p: r for r, p in enumerate(order)}, special_tokens={})
-        self.gap = self.encoder.encode_ordinary(" ")[0]
+        self.gap = order.index(b" ")
+        return Encoding("fragments", pat_str=r"[^\n ]+\n| " if self.end else PIECES,
+                        mergeable_ranks={p: r for r, p in enumerate(order)}, special_tokens={})
 
     def _split(self, text: str) -> list[str]:
         if not self.end:
@@ -101,13 +110,14 @@ class Vocabulary:
     def _encode_new(self, fragments: list[str]) -> list[bytes]:
         if self.end:
             return self._encode_words(fragments)
-        encode, ids = self.encoder.encode_ordinary, self.ids.tolist()
+        encode = self.encoder.encode_ordinary
+        ids = self.ids.tolist()
         return [array("I", [ids[r] for r in encode(f)]).tobytes() for f in fragments]
 
     def _encode_words(self, fragments: list[str]) -> list[bytes]:
         """All fragments in one text, with an end after each word and gaps between fragments."""
-        plain = " ".join([f.strip(SPACES) for f in fragments])
-        ended = OTHER_SPACES.sub("", WORD_PIECES.sub("\\g<0>\n", plain))
+        ended = " ".join([f + "\n" if f.isalpha() else OTHER_SPACES.sub("", WORD_PIECES.sub("\\g<0>\n", f.strip(SPACES)))
+                          for f in fragments])
         ranks = np.array(self.encoder.encode_ordinary(ended), dtype=np.int64)
         cuts = np.flatnonzero(ranks == self.gap)
         cuts = 4 * (cuts - np.arange(len(cuts)))
