@@ -2,36 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortflow.llm.vocabulary import in_portions, tokenizer_path, vocabulary
 from cohortflow.sources.tables import read_table
 
+#: Ids decoded before their texts are handed on.
+PORTION = 1 << 19
+
+
+def _with_column(docs: DataFrame, name: str, kind: str,
+                 values: Callable[[pa.RecordBatch], Iterator[pa.Array]]) -> DataFrame:
+    """``docs`` with a last column ``name``, made for a few rows at a time to bound memory."""
+    docs = docs.drop(name)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for made in values(batch):
+                part = batch.slice(row, len(made))
+                yield pa.RecordBatch.from_arrays([*part.columns, made], [*part.schema.names, name])
+                row += len(made)
 
-def encode(text: Column, tokenizer: str) -> Column:
-    """The token ids of a text as ``array<int>``; a NULL text counts as empty and has none."""
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        found = [x for portion in in_portions(texts)
-                 for x in vocabulary(tokenizer).encode(portion)]
-        ends = np.cumsum([0] + [len(x) for x in found])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.concatenate([np.empty(0, np.uint32), *found]).view(np.int32)))
+    return docs.mapInArrow(add, StructType([*docs.schema.fields, *StructType.fromDDL(f"{name} {kind}").fields]))
+
+
+def encode(docs: DataFrame, tokenizer: str, *, text: str = "text", ids: str = "ids") -> DataFrame:
+    """``docs`` with the token ids of ``text`` as the last column, ``ids`` (``array<int>``).
+
+    A NULL text counts as empty and has no ids. A column that is already named ``ids`` is replaced.
+    """
+    def found(batch: pa.RecordBatch) -> Iterator[pa.Array]:
+        for portion in in_portions(batch[text]):
+            own = vocabulary(tokenizer).encode(portion)
+            ends = np.cumsum([0] + [len(x) for x in own])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(own).view(np.int32)))
 
-    return ids(text.cast("string"))
+    return _with_column(docs, ids, "array<int>", found)
 
 
-def decode(ids: Column, tokenizer: str) -> Column:
-    """The text of token ids; NULL and empty lists give an empty text."""
-    @F.arrow_udf("string")
-    def texts(lists: pa.Array) -> pa.Array:
-        values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-        return pa.array([vocabulary(tokenizer).decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+def decode(docs: DataFrame, tokenizer: str, *, ids: str = "ids", text: str = "decoded") -> DataFrame:
+    """``docs`` with the text of ``ids`` as the last column; NULL and empty lists give an empty text."""
+    def texts(batch: pa.RecordBatch) -> Iterator[pa.Array]:
+        own, portion, held = vocabulary(tokenizer), [], 0
+        values, ends = batch[ids].values.to_numpy(zero_copy_only=False), batch[ids].offsets.to_numpy()
+        for a, b in zip(ends, ends[1:]):
+            portion.append(own.decode(values[a:b]))
+            held += b - a
+            if held >= PORTION:
+                yield pa.array(portion, pa.string())
+                portion, held = [], 0
+        if portion:
+            yield pa.array(portion, pa.string())
 
-    return texts(F.coalesce(ids, F.array().cast("array<int>")))
+    return _with_column(docs, text, "string", texts)
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -40,11 +70,11 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     The first digest is of the decimal ids joined by commas, the second of the text decoded from
     them. NULL texts count as empty; other columns are ignored.
     """
-    encoded = docs.select("doc_id", encode(F.col("text"), tokenizer).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256"))
+    hashed = encode(docs.select("doc_id", "text"), tokenizer).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"))
+    return decode(hashed, tokenizer).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def run_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:

@@ -42,9 +42,9 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     path = tokenizer_path("byte_bpe_50k.json")
-    encoded = docs.select("doc_id", "source", "text", encode(F.col("text"), path).alias("ids"))
+    encoded = decode(encode(docs.select("doc_id", "source", "text"), path), path)
     return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"),
-                          (decode(F.col("ids"), path) == F.coalesce("text", F.lit(""))).alias("exact"))
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 STAGES = [

@@ -41,8 +41,9 @@ def test_round_trip_digests(spark):
         text = own.decode(x, skip_special_tokens=False)
         assert got[doc_id]["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
     path = tokenizer_path(BYTES)
-    back = df.select("text", decode(encode(F.col("text"), path), path).alias("again")).collect()
-    assert all((r["text"] or "") == r["again"] for r in back)
+    back = decode(encode(df, path), path)
+    assert back.columns == [*df.columns, "decoded"]
+    assert all((r["text"] or "") == r["decoded"] for r in back.collect())
     assert round_trip(spark.createDataFrame([], SCHEMA), path).count() == 0
 
 
