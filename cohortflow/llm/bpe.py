@@ -17,38 +17,43 @@ from cohortflow.sources.tables import read_table
 PORTION = 1 << 19
 
 
-def _with_column(docs: DataFrame, name: str, kind: str,
-                 values: Callable[[pa.RecordBatch], Iterator[pa.Array]]) -> DataFrame:
-    """``docs`` with a last column ``name``, made for a few rows at a time to bound memory."""
-    docs = docs.drop(name)
+#: A new last column: its name, its type, and what makes it for a few rows at a time.
+Step = tuple[str, str, Callable[[pa.RecordBatch], Iterator[pa.Array]]]
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = 0
-            for made in values(batch):
-                part = batch.slice(row, len(made))
-                yield pa.RecordBatch.from_arrays([*part.columns, made], [*part.schema.names, name])
-                row += len(made)
 
-    return docs.mapInArrow(add, StructType([*docs.schema.fields, *StructType.fromDDL(f"{name} {kind}").fields]))
+def _with_columns(docs: DataFrame, *steps: Step) -> DataFrame:
+    """``docs`` with the columns of ``steps``, all made in one pass over a few rows at a time."""
+    docs = docs.drop(*[name for name, _, _ in steps])
 
+    def add(batch: pa.RecordBatch, left: tuple[Step, ...]) -> Iterator[pa.RecordBatch]:
+        if not left:
+            yield batch
+            return
+        (name, _, make), row = left[0], 0
+        for made in make(batch):
+            part = batch.slice(row, len(made))
+            yield from add(pa.RecordBatch.from_arrays([*part.columns, made], [*part.schema.names, name]), left[1:])
+            row += len(made)
 
-def encode(docs: DataFrame, tokenizer: str, *, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with the token ids of ``text`` as the last column, ``ids`` (``array<int>``).
+    def add_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from add(batch, steps)
 
-    A NULL text counts as empty and has no ids. A column that is already named ``ids`` is replaced.
-    """
+    new = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind, _ in steps)).fields
+    return docs.mapInArrow(add_all, StructType([*docs.schema.fields, *new]))
+
+
+def _ids(tokenizer: str, text: str, ids: str) -> Step:
     def found(batch: pa.RecordBatch) -> Iterator[pa.Array]:
         for portion in in_portions(batch[text]):
             own = vocabulary(tokenizer).encode(portion)
             ends = np.cumsum([0] + [len(x) for x in own])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(own).view(np.int32)))
 
-    return _with_column(docs, ids, "array<int>", found)
+    return ids, "array<int>", found
 
 
-def decode(docs: DataFrame, tokenizer: str, *, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """``docs`` with the text of ``ids`` as the last column; NULL and empty lists give an empty text."""
+def _texts(tokenizer: str, ids: str, text: str) -> Step:
     def texts(batch: pa.RecordBatch) -> Iterator[pa.Array]:
         own, portion, held = vocabulary(tokenizer), [], 0
         values, ends = batch[ids].values.to_numpy(zero_copy_only=False), batch[ids].offsets.to_numpy()
@@ -61,7 +66,25 @@ def decode(docs: DataFrame, tokenizer: str, *, ids: str = "ids", text: str = "de
         if portion:
             yield pa.array(portion, pa.string())
 
-    return _with_column(docs, text, "string", texts)
+    return text, "string", texts
+
+
+def encode(docs: DataFrame, tokenizer: str, *, text: str = "text", ids: str = "ids") -> DataFrame:
+    """``docs`` with the token ids of ``text`` as the last column, ``ids`` (``array<int>``).
+
+    A NULL text counts as empty and has no ids. A column that is already named ``ids`` is replaced.
+    """
+    return _with_columns(docs, _ids(tokenizer, text, ids))
+
+
+def decode(docs: DataFrame, tokenizer: str, *, ids: str = "ids", text: str = "decoded") -> DataFrame:
+    """``docs`` with the text of ``ids`` as the last column; NULL and empty lists give an empty text."""
+    return _with_columns(docs, _texts(tokenizer, ids, text))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``docs`` with the ``ids`` of ``text`` and the text ``decoded`` from them, in one pass."""
+    return _with_columns(docs, _ids(tokenizer, "text", "ids"), _texts(tokenizer, "ids", "decoded"))
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -70,11 +93,10 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     The first digest is of the decimal ids joined by commas, the second of the text decoded from
     them. NULL texts count as empty; other columns are ignored.
     """
-    hashed = encode(docs.select("doc_id", "text"), tokenizer).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"))
-    return decode(hashed, tokenizer).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return encode_and_decode(docs.select("doc_id", "text"), tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def run_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,9 @@ within ``e`` of each other's distance to any third set, a pivot. The join uses t
    first ``n - ceil(t * n) + 1`` shingles of each, so a document is sent to those regions only.
 2. The empty set is a pivot for the sizes: linked sets differ little in size, so a region is cut
    wherever its members' sizes leave a wider gap than linked documents can have.
-3. What is left of a region goes to its pivot document's region, which compares whole shingle sets.
+3. What is left of a region goes to its pivot document's region. There, short parity maps of the sets
+   rule out pairs first: maps differ in no more bits than the sets do in shingles, so they obey the
+   same limit. Only sets that may have a partner are sent whole and compared.
    Its members become pivots in turn; known distances to earlier pivots rule out pairs, and so do
    links already found. Regions too large for one task are cut into blocks that meet in pairs.
 
@@ -18,7 +20,7 @@ all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ from cohortflow.sources.tables import read_table
 BUCKETS = 1 << 18
 #: Size in bits of the filter that picks the documents whose sets are needed.
 FILTER_BITS = 1 << 23
+#: Bits of the parity map of a set.
+MAP_BITS = 2048
 #: Shingle hashes that one block of a region may hold.
 BLOCK = 2_000_000
 #: Distances to so many earlier pivots are remembered in a region.
@@ -62,6 +66,14 @@ def _common_buckets(docs: DataFrame, width: int) -> np.ndarray:
     return common
 
 
+def parity_maps(hashes: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """For each set, which of the ``MAP_BITS`` groups of hashes it has an odd number of."""
+    places = (hashes >> np.uint64(20)).astype(np.int64) % MAP_BITS
+    ends = np.cumsum(sizes)
+    return [np.packbits(np.bincount(places[b - n:b], minlength=MAP_BITS).astype(np.uint8) & 1).tobytes()
+            for b, n in zip(ends, sizes)]
+
+
 def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: size and hash of its shingle set, and the shingles whose regions it enters."""
     common = docs.sparkSession.sparkContext.broadcast(_common_buckets(docs, width))
@@ -85,11 +97,14 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 lengths = np.cumsum([0] + [len(c) for c in chosen])
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(row, len(sizes)), pa.array(sets.view(np.int64)), pa.array(sizes),
+                    pa.array(parity_maps(hashes, sizes), pa.binary()),
                     pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(chosen).view(np.int64))),
-                ], ["doc_id", "node", "n", "enters"])
+                ], ["doc_id", "node", "n", "parity", "enters"])
                 row += len(sizes)
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, node bigint, n bigint, enters array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(
+        sign,
+        "doc_id bigint, node bigint, n bigint, parity binary, enters array<bigint>")
 
 
 def _memberships(signatures: DataFrame, percent: int) -> DataFrame:
@@ -171,29 +186,57 @@ def join_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` within each region of ``region, node, shingles``."""
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(nodes: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-            found = join_region(sets, percent) if len(sets) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([nodes[a] for a, _ in found], pa.int64()),
-                                               pa.array([nodes[b] for _, b in found], pa.int64())], ["a", "b"])
+def _regions(members: DataFrame, value: str, use: Callable[[list, list], tuple[list, list]], names: str) -> DataFrame:
+    """Rows of two columns that ``use`` makes of each region's nodes and their ``value``."""
+    first, second = names.split()
 
-        region, nodes, sets = None, [], []
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result(region: int, nodes: list, values: list) -> pa.RecordBatch:
+            made = use(nodes, values) if len(nodes) > 1 else ([], [])
+            left = [region] * len(made[1]) if made[0] is None else made[0]
+            return pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(made[1], pa.int64())], [first, second])
+
+        region, nodes, values = None, [], []
         for batch in batches:
-            ends = batch["shingles"].offsets.to_numpy()
-            hashes = batch["shingles"].values.to_numpy()
-            for r, node, a, b in zip(batch["region"].to_pylist(), batch["node"].to_pylist(), ends, ends[1:]):
+            for row, (r, node) in enumerate(zip(batch["region"].to_pylist(), batch["node"].to_pylist())):
                 if r != region:
-                    yield result(nodes, sets)
-                    region, nodes, sets = r, [], []
-                if node not in nodes[-1:]:
+                    if len(nodes) > 1:
+                        yield result(region, nodes, values)
+                    region, nodes, values = r, [], []
+                if node not in nodes[-1:]:  # copies of a text come one after the other
                     nodes.append(node)
-                    sets.append(hashes[a:b].copy())
-        yield result(nodes, sets)
+                    found = batch[value][row]
+                    values.append(found.values.to_numpy().copy() if value == "shingles" else found.as_py())
+        yield result(region, nodes, values)
+
+    return (members.select("region", "node", value).repartition("region").sortWithinPartitions("region", "node")
+            .mapInArrow(read, f"{first} bigint, {second} bigint"))
+
+
+def _with_partners(members: DataFrame, percent: int) -> DataFrame:
+    """``region, node`` of the members whose parity maps allow a link within their region."""
+    def allowed(nodes: list[int], maps: list[bytes]) -> tuple[None, list[int]]:
+        bits = np.frombuffer(b"".join(m[8:] for m in maps), dtype=np.uint64).reshape(len(maps), -1)
+        sizes = np.array([int.from_bytes(m[:8], "big") for m in maps])
+        partner = np.zeros(len(maps), dtype=bool)
+        for i in range(len(maps) - 1):
+            differ = np.bitwise_count(bits[i + 1:] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            # |x ^ y| <= (1 - t) / (1 + t) * (|x| + |y|) for linked sets
+            near = (100 + percent) * differ <= (100 - percent) * (sizes[i + 1:] + sizes[i])
+            partner[i] |= near.any()
+            partner[i + 1:] |= near
+        return None, [node for node, p in zip(nodes, partner) if p]
+
+    return _regions(members, "parity", allowed, "region node")
+
+
+def _links(members: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` within each region of ``region, node, shingles``."""
+    def linked(nodes: list[int], sets: list[np.ndarray]) -> tuple[list[int], list[int]]:
+        found = join_region(sets, percent)
+        return [nodes[a] for a, _ in found], [nodes[b] for _, b in found]
 
-    return (members.repartition("region").sortWithinPartitions("region", "node")
-            .mapInArrow(join, "a bigint, b bigint"))
+    return _regions(members, "shingles", linked, "a b")
 
 
 def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
@@ -212,10 +255,14 @@ def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80)
     # A member of block i meets every block, its own included, in the task named by both.
     own, others = F.pmod("node", "blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
     placed = (members.join(blocks, "pivot")
-              .select("node", "id", "pivot", own.alias("i"), F.explode(others).alias("j"))
-              .select("node", "id", F.xxhash64("pivot", F.least("i", "j"), F.greatest("i", "j")).alias("region")))
-    sets = _shingle_sets(docs, members, width)
-    links = _links(placed.join(sets, ["id", "node"]).select("region", "node", "shingles"), percent)
+              .select("node", "pivot", own.alias("i"), F.explode(others).alias("j"))
+              .select("node", F.xxhash64("pivot", F.least("i", "j"), F.greatest("i", "j")).alias("region")))
+    # The size goes in front of the parity map.
+    maps = signatures.select("node", F.concat(F.unhex(F.lpad(F.hex("n"), 16, "0")), "parity").alias("parity")).dropDuplicates(["node"])
+    close = stored(_with_partners(placed.join(maps, "node"), percent).join(
+        members.select("node", "id").distinct(), "node"), "close-members")
+    sets = _shingle_sets(docs, close, width)
+    links = _links(close.join(sets, ["id", "node"]), percent)
     roots = connected_components(links)
 
     rooted = signatures.join(roots, "node", "left").select(

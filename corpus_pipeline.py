@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.bpe import decode, encode
+from cohortflow.llm.bpe import encode_and_decode
 from cohortflow.llm.jaccard_join import drop_near_duplicates
 from cohortflow.llm.secret_scan import redact_secrets
 from cohortflow.llm.source_mixing import mix_sources
@@ -41,8 +41,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    path = tokenizer_path("byte_bpe_50k.json")
-    encoded = decode(encode(docs.select("doc_id", "source", "text"), path), path)
+    encoded = encode_and_decode(docs.select("doc_id", "source", "text"), tokenizer_path("byte_bpe_50k.json"))
     return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"),
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
