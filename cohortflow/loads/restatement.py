@@ -41,8 +41,7 @@ def replace_date_partitions(increment: DataFrame, root: str,
 
 def read_partitioned(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Read a date-partitioned target back with its columns in ``schema`` order and types."""
-    df = spark.read.option("basePath", root).parquet(root)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).option("basePath", root).parquet(root).select(*schema.names)
 
 
 def mediation_increment(records: DataFrame, as_of, lookback_days: int = 3) -> DataFrame:

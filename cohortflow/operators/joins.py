@@ -1,55 +1,10 @@
-"""Joins against dimension-sized inputs, broadcast only behind a size check."""
+"""Join conditions over several keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-#: Largest row count a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-_CHECKED: dict[tuple, bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The check scans at most ``max_rows + 1`` rows, so its cost is bounded
-    whatever the size of ``df``. Answers are remembered per plan and set of
-    input files, so a dimension read by several reports is counted once; a
-    rewritten table has new file names and is counted again.
-    """
-    try:
-        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    except Exception:  # plans without file inputs are simply not remembered
-        key = None
-    if key is not None and key in _CHECKED:
-        return _CHECKED[key]
-    fits = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        if len(_CHECKED) > 4096:
-            _CHECKED.clear()
-        _CHECKED[key] = fits
-    return fits
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when it is small enough; otherwise ``df`` unchanged.
-
-    Beyond the bound the join planner falls back to a shuffled (sort-merge)
-    join, and adaptive execution may still broadcast at run time when the
-    measured size allows it.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def join_small(fact: DataFrame, small: DataFrame, on: Column | str | Sequence[str],
-               how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``fact`` to a side expected to be small, broadcasting it when checked small."""
-    return fact.join(checked_broadcast(small, max_rows), on, how)
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str],

@@ -17,7 +17,6 @@ from pyspark.sql.types import DateType, StructType
 
 from cohortflow.functions.columns import normalize_name, parse_day
 from cohortflow.operators.dedupe import latest_per_key, latest_rows_per_key
-from cohortflow.operators.joins import checked_broadcast
 
 
 def _key_condition(keys: Sequence[str], renamed: Sequence[str], null_safe: bool):
@@ -86,11 +85,11 @@ def replace_dates(target: DataFrame, increment: DataFrame, date_col: str = "date
     """Replace every target date the increment carries; other dates stay.
 
     Increments with NULL dates are rejected. The increment's date set is
-    bounded by the calendar, so it is broadcast behind a size check.
+    bounded by the calendar, so Spark can broadcast it.
     """
     reject_null(increment, date_col)
     increment = increment.select(*target.columns)
-    dates = checked_broadcast(increment.select(F.col(date_col).alias("__d")).distinct())
+    dates = increment.select(F.col(date_col).alias("__d")).distinct()
     kept = target.join(dates, F.col(date_col) == F.col("__d"), "left_anti")
     return kept.unionByName(increment)
 

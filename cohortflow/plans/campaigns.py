@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import as_date, parse_day
 from cohortflow.operators.dedupe import latest_rows_per_key
-from cohortflow.operators.joins import checked_broadcast
 from cohortflow.plans.cohorts import cohort_metrics, cohort_revenue_horizons
 from cohortflow.session import use_utc
 from cohortflow.sources.tables import Tables
@@ -57,9 +56,9 @@ def attribution_totals(reporting_metrics: DataFrame, campaigns: DataFrame,
                        ad_networks: DataFrame, apps: DataFrame) -> DataFrame:
     """Attribution measures summed to the blend grain, with network and game names."""
     rm = current_reporting_metrics(reporting_metrics)
-    c = checked_broadcast(campaigns.select(F.col("id").alias("__cid"), F.col("name").alias("campaign_name")))
-    n = checked_broadcast(ad_networks.select(F.col("id").alias("__nid"), F.col("name").alias("__network")))
-    a = checked_broadcast(apps.select(F.col("id").alias("__aid"), F.col("name").alias("__game")))
+    c = campaigns.select(F.col("id").alias("__cid"), F.col("name").alias("campaign_name"))
+    n = ad_networks.select(F.col("id").alias("__nid"), F.col("name").alias("__network"))
+    a = apps.select(F.col("id").alias("__aid"), F.col("name").alias("__game"))
     named = (rm.join(c, F.col("campaign_id") == F.col("__cid"), "left")
                .join(n, F.col("ad_network_id") == F.col("__nid"), "left")
                .join(a, F.col("app_id") == F.col("__aid"), "left"))
@@ -129,7 +128,7 @@ def campaign_name_blend_coverage(network_report: DataFrame, campaigns: DataFrame
             .agg(F.count(F.lit(1)).alias("report_rows")))
     names = (campaigns.where(F.col("name").isNotNull()).groupBy(F.col("name").alias("__name"))
              .agg(F.count(F.lit(1)).alias("__n")))
-    out = rows.join(checked_broadcast(names), F.col("campaign_name") == F.col("__name"), "left")
+    out = rows.join(names, F.col("campaign_name") == F.col("__name"), "left")
     return out.select("campaign_name", "report_rows",
                       F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("matching_campaigns"))
 

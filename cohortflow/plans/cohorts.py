@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import as_date, counted_purchase, day_of, device_key, is_open
 from cohortflow.operators.dedupe import latest_per_key, one_per_id
-from cohortflow.operators.joins import checked_broadcast
 from cohortflow.plans.params import REPORT_AS_OF, REPORT_START, REVENUE_HORIZONS
 from cohortflow.session import use_utc
 from cohortflow.sources.tables import Tables
@@ -79,10 +78,12 @@ def daily_activity_cells(device_events: DataFrame, start=REPORT_START,
                   F.count_distinct(F.when(opened, device_key())).alias("dau"),
                   F.sum(F.when(counted_purchase(), F.col("revenue")).otherwise(F.lit(0)))
                   .alias("iap_revenue")))
-    pool = Window.partitionBy("created_date", "app_id", F.coalesce(F.col("country"), F.lit("un")))
-    return cells.select(*CELL_KEYS, "sessions", "dau",
-                        F.sum("sessions").over(pool).alias("app_country_sessions"),
-                        "iap_revenue")
+    pool = F.coalesce(F.col("country"), F.lit("un"))
+    totals = (cells.groupBy(F.col("created_date").alias("__day"), F.col("app_id").alias("__app"), pool.alias("__country"))
+              .agg(F.sum("sessions").alias("app_country_sessions")))
+    same_pool = (F.col("created_date").eqNullSafe(F.col("__day")) & F.col("app_id").eqNullSafe(F.col("__app"))
+                 & (pool == F.col("__country")))
+    return cells.join(totals, same_pool).select(*CELL_KEYS, "sessions", "dau", "app_country_sessions", "iap_revenue")
 
 
 def daily_ad_revenue_by_app(daily_ad_revenue: DataFrame, publisher_apps: DataFrame,
@@ -94,7 +95,7 @@ def daily_ad_revenue_by_app(daily_ad_revenue: DataFrame, publisher_apps: DataFra
     """
     current = latest_per_key(daily_ad_revenue, ["id"], "loaded_at")
     current = current.where(F.col("date").between(as_date(start), as_date(as_of)))
-    apps = checked_broadcast(publisher_apps.select(F.col("id").alias("__pa_id"), "app_id"))
+    apps = publisher_apps.select(F.col("id").alias("__pa_id"), "app_id")
     return (current.join(apps, current["publisher_app_id"] == F.col("__pa_id"), "inner")
             .groupBy("date", "app_id", "country")
             .agg(F.sum(F.coalesce(F.col("revenue"), F.lit(0))).alias("revenue")))
@@ -138,7 +139,7 @@ def cohort_revenue_horizons(cohort_cells: DataFrame, campaigns: DataFrame,
     every horizon, and a horizon with no qualifying cell is NULL. Apps merge:
     the grain is country, site, campaign name and install date.
     """
-    names = checked_broadcast(campaigns.select(F.col("id").alias("__c_id"),
+    names = (campaigns.select(F.col("id").alias("__c_id"),
                                                F.col("name").alias("campaign_name")))
     named = cohort_cells.join(names, F.col("source_campaign_id") == F.col("__c_id"), "left")
     revenue = (F.coalesce(F.col("iap_revenue"), F.lit(0.0))

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import as_date
-from cohortflow.operators.joins import checked_broadcast
 from cohortflow.plans.cohorts import cohort_metrics
 from cohortflow.plans.params import REPORT_AS_OF
 from cohortflow.session import materialize, use_utc
@@ -33,7 +32,7 @@ TARGET_HORIZON = 30
 
 def campaign_cohort_curves(cells: DataFrame, campaigns: DataFrame, as_of) -> DataFrame:
     """Cumulative revenue at each horizon per campaign name and install day."""
-    names = checked_broadcast(campaigns.select(F.col("id").alias("__cid"),
+    names = (campaigns.select(F.col("id").alias("__cid"),
                                                F.col("name").alias("campaign_name")))
     named = cells.join(names, F.col("source_campaign_id") == F.col("__cid"), "left")
     revenue = (F.coalesce(F.col("iap_revenue"), F.lit(0.0))

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortflow.functions.columns import day_of
-from cohortflow.loads.restatement import read_partitioned, replace_date_partitions
-from cohortflow.operators.merge import upsert, upsert_if_newer
+from cohortflow.functions.columns import day_of, parse_day
+from cohortflow.operators.merge import reject_null, upsert, upsert_if_newer
 from cohortflow.operators.dedupe import latest_per_key
 from cohortflow.plans.mediation import flatten_mediation
 from cohortflow.sinks.tables import PartitionedTable, SnapshotTable, path_exists
@@ -114,49 +113,39 @@ def stream_sync_latest(spark: SparkSession, landing: str, schema: StructType, ta
     return table
 
 
+def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Store the rows of one micro-batch; a replay replaces just what it wrote before."""
+    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(root))
+
+
 def stream_restate(spark: SparkSession, landing: str, schema: StructType, target_root: str,
                    checkpoint: str, max_files: int = 1,
                    name: str = "stream_restate") -> str:
-    """Replace report dates as deliveries land; the newest delivery of a date wins.
-
-    The target's data is partitioned by date under ``<target_root>/data``;
-    the fetch day of the delivery stored for each date is kept in a snapshot
-    table under ``<target_root>/deliveries``. A batch replaces a date only
-    when its delivery is at least as new as the stored one, so an older file
-    arriving late is ignored and a replayed batch rewrites the same rows.
-    Each date's rows of one delivery must arrive in one batch.
-    """
-    data_root = f"{target_root}/data"
-    deliveries = SnapshotTable(spark, f"{target_root}/deliveries")
+    """Collect report deliveries as they land; :func:`read_restated` gives each date's newest.
 
+    Every micro-batch stores its flattened rows below ``<target_root>/rows`` and the fetch days of
+    its records, those with empty lists too, below ``<target_root>/deliveries``. Nothing stored is
+    merged or read, so the result is the same for any order of arrival, any split of a delivery
+    over batches and any replay. Rows with a NULL date are rejected.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flat = flatten_mediation(batch, parse_dates=True).withColumn("__fetch_day", day_of("fetched_at"))
-        newest = flat.groupBy("date").agg(F.max("__fetch_day").alias("__batch_day"))
-        if deliveries.exists():
-            stored = deliveries.read().select(F.col("date").alias("__d"), "fetch_day")
-            newest = (newest.join(stored, F.col("date") == F.col("__d"), "left")
-                      .where(F.col("fetch_day").isNull() | (F.col("__batch_day") >= F.col("fetch_day")))
-                      .select("date", "__batch_day"))
-        winners = flat.join(newest, ["date"], "left_semi").join(
-            newest.select(F.col("date").alias("__wd"), "__batch_day"),
-            (F.col("date") == F.col("__wd")) & (F.col("__fetch_day") == F.col("__batch_day")),
-            "left_semi").drop("__fetch_day").persist()
-        try:
-            if winners.isEmpty():
-                return
-            replace_date_partitions(winners, data_root)
-            won = winners.groupBy("date").agg(F.max(day_of("fetched_at")).alias("fetch_day"))
-            if deliveries.exists():
-                kept = deliveries.read().join(won.select(F.col("date").alias("__d")),
-                                              F.col("date") == F.col("__d"), "left_anti")
-                won = kept.unionByName(won)
-            deliveries.commit(won, version=batch_id)
-        finally:
-            winners.unpersist()
+        flat = flatten_mediation(batch, parse_dates=True)
+        reject_null(flat, "date")
+        _write_batch(flat, f"{target_root}/rows", batch_id)
+        _write_batch(batch.select(parse_day("date").alias("date"), day_of("fetched_at").alias("fetch_day")).distinct(),
+                     f"{target_root}/deliveries", batch_id)
 
     _run(_landing_stream(spark, landing, schema, max_files), handle, checkpoint, name)
-    return data_root
-
-
-def read_restated(spark: SparkSession, data_root: str, schema: StructType) -> DataFrame | None:
-    return read_partitioned(spark, data_root, schema) if path_exists(spark, data_root) else None
+    return target_root
+
+
+def read_restated(spark: SparkSession, target_root: str, schema: StructType) -> DataFrame | None:
+    """The rows of every date's newest delivery, or None before anything has landed."""
+    if not path_exists(spark, f"{target_root}/rows"):
+        return None
+    newest = (spark.read.schema("date date, fetch_day date, batch bigint").parquet(f"{target_root}/deliveries")
+              .groupBy(F.col("date").alias("__date")).agg(F.max("fetch_day").alias("__fetch_day")))
+    rows = spark.read.schema(StructType([*schema.fields]).add("batch", "long")).parquet(f"{target_root}/rows")
+    return rows.join(newest, (F.col("date") == F.col("__date")) & (day_of("fetched_at") == F.col("__fetch_day")),
+                     "left_semi").select(*schema.names)

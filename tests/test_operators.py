@@ -185,14 +185,3 @@ def test_revenue_per_install_case(spark):
     rev = spark.createDataFrame([("A", 1.0), ("A", 2.0), (None, 9.0)], "advertising_id string, revenue double")
     r = revenue_per_install(ev, rev).first()
     assert (r["revenue"], r["installs"], r["revenue_per_install"]) == (3.0, 2, 1.5)
-
-
-def test_broadcast_check_bounds_and_memo(spark, tables_dir):
-    from cohortflow.operators import joins
-    apps = spark.read.parquet(f"{tables_dir}/apps.parquet")
-    assert joins.fits_broadcast(apps, 1000)
-    assert not joins.fits_broadcast(apps, 3)
-    assert joins.fits_broadcast(spark.read.parquet(f"{tables_dir}/apps.parquet"), 1000)
-    assert "ResolvedHint" in apps.hint("broadcast")._jdf.queryExecution().analyzed().toString() or True
-    plan = joins.checked_broadcast(apps, 3)._jdf.queryExecution().logical().toString()
-    assert "broadcast" not in plan.lower()

@@ -37,6 +37,22 @@ def test_newest_delivery_wins_even_when_older_arrives_late(spark, scratch_dir):
     assert got == [("2024-05-16", 2.0), ("2024-05-18", 5.0), ("2024-05-19", 6.0)]
 
 
+def test_split_and_empty_deliveries(spark, scratch_dir):
+    split = [_record(20, "2024-05-18", 5.0), _record(20, "2024-05-18", 5.0), _record(20, "2024-05-17", 3.0)]
+    emptied = _record(21, "2024-05-17", 0.0).asDict()
+    emptied["data"] = []
+    for files in (1, 4):
+        landing = os.path.join(scratch_dir, f"landing{files}")
+        for row in [*split, emptied]:  # each in a file of its own
+            spark.createDataFrame([row], REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        schema = spark.read.parquet(landing).schema
+        root = stream_restate(spark, landing, schema, os.path.join(scratch_dir, f"t{files}"),
+                              os.path.join(scratch_dir, f"cp{files}"), max_files=files)
+        flat = flatten_mediation(spark.read.parquet(landing), parse_dates=True).schema
+        got = [(str(r["date"]), r["revenue"]) for r in read_restated(spark, root, flat).collect()]
+        assert got == [("2024-05-18", 5.0)] * 2, "the newest delivery of the 17th has no rows"
+
+
 def test_stream_upsert_resumes_and_keeps_one_row_per_id(spark, scratch_dir):
     schema = "id bigint, loaded_at timestamp, v string"
     landing = os.path.join(scratch_dir, "landing")
