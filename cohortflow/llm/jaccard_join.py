@@ -36,8 +36,8 @@ from cohortflow.sources.tables import read_table
 BUCKETS = 1 << 18
 #: Size in bits of the filter that picks the documents whose sets are needed.
 FILTER_BITS = 1 << 23
-#: Bits of the parity map of a set.
-MAP_BITS = 2048
+#: Bits of the smallest parity maps; a larger set has at least two for each shingle.
+LEAST_BITS = 512
 #: Shingle hashes that one block of a region may hold.
 BLOCK = 2_000_000
 #: Distances to so many earlier pivots are remembered in a region.
@@ -67,11 +67,17 @@ def _common_buckets(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def parity_maps(hashes: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    """For each set, which of the ``MAP_BITS`` groups of hashes it has an odd number of."""
-    places = (hashes >> np.uint64(20)).astype(np.int64) % MAP_BITS
-    ends = np.cumsum(sizes)
-    return [np.packbits(np.bincount(places[b - n:b], minlength=MAP_BITS).astype(np.uint8) & 1).tobytes()
-            for b, n in zip(ends, sizes)]
+    """For each set, which groups of hashes it has an odd number of.
+
+    The number of groups is a power of two, so halves of a map laid over each other are the map
+    for half as many groups.
+    """
+    places, ends, maps = (hashes >> np.uint64(20)).astype(np.int64), np.cumsum(sizes), []
+    for end, n in zip(ends.tolist(), sizes.tolist()):
+        groups = max(LEAST_BITS, 1 << (2 * n - 1).bit_length()) if n else LEAST_BITS
+        counts = np.bincount(places[end - n:end] & (groups - 1), minlength=groups)
+        maps.append(np.packbits((counts & 1).astype(np.uint8)).tobytes())
+    return maps
 
 
 def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -216,15 +222,25 @@ def _regions(members: DataFrame, value: str, use: Callable[[list, list], tuple[l
 def _with_partners(members: DataFrame, percent: int) -> DataFrame:
     """``region, node`` of the members whose parity maps allow a link within their region."""
     def allowed(nodes: list[int], maps: list[bytes]) -> tuple[None, list[int]]:
-        bits = np.frombuffer(b"".join(m[8:] for m in maps), dtype=np.uint64).reshape(len(maps), -1)
         sizes = np.array([int.from_bytes(m[:8], "big") for m in maps])
+        lengths = np.array([len(m) - 8 for m in maps])
         partner = np.zeros(len(maps), dtype=bool)
-        for i in range(len(maps) - 1):
-            differ = np.bitwise_count(bits[i + 1:] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            # |x ^ y| <= (1 - t) / (1 + t) * (|x| + |y|) for linked sets
-            near = (100 + percent) * differ <= (100 - percent) * (sizes[i + 1:] + sizes[i])
-            partner[i] |= near.any()
-            partner[i + 1:] |= near
+        # Linked sets differ less than twofold in size, so their maps have equal or adjacent lengths.
+        for length in np.unique(lengths):
+            own, wider = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+            read = lambda rows: np.frombuffer(b"".join(maps[i][8:] for i in rows), dtype=np.uint64)
+            folded = read(wider).reshape(len(wider), 2, length // 8)
+            bits = np.concatenate([read(own).reshape(len(own), length // 8), folded[:, 0] ^ folded[:, 1]])
+            rows = np.concatenate([own, wider])
+            for i, row in enumerate(own):
+                others = rows[i + 1:]
+                near = 100 * np.minimum(sizes[others], sizes[row]) >= percent * np.maximum(sizes[others], sizes[row])
+                at = np.flatnonzero(near)
+                differ = np.bitwise_count(bits[i + 1:][at] ^ bits[i]).sum(axis=1, dtype=np.int64)
+                # |x ^ y| <= (1 - t) / (1 + t) * (|x| + |y|) for linked sets
+                found = others[at[(100 + percent) * differ <= (100 - percent) * (sizes[others[at]] + sizes[row])]]
+                partner[found] = True
+                partner[row] |= len(found) > 0
         return None, [node for node, p in zip(nodes, partner) if p]
 
     return _regions(members, "parity", allowed, "region node")
@@ -248,6 +264,8 @@ def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80)
     shingle. Empty and NULL texts have no shingles and are linked with nothing. Rows with a NULL id
     take part and get the smallest id of their group, if it has one. Other columns are ignored.
     """
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be above 50 and at most 100")
     docs = docs.select("doc_id", "text")
     signatures = stored(_signatures(docs, width, percent), "signatures")
     members = stored(_memberships(signatures, percent), "memberships")
