@@ -55,15 +55,16 @@ def upsert(target: DataFrame, increment: DataFrame, keys: Sequence[str],
 
 
 def upsert_if_newer(target: DataFrame, increment: DataFrame, keys: Sequence[str],
-                    order_by: str, null_safe: bool = True) -> DataFrame:
+                    order_by: str, null_safe: bool = True, skip_stored: bool = True) -> DataFrame:
     """Keep, per key, the rows with the greatest ``order_by`` of target and increment together.
 
     Whatever the arrival order, a stored row is replaced only by a newer one.
     Rows of the increment identical to stored rows are not added twice, so
-    replaying an increment changes nothing.
+    replaying an increment changes nothing. A caller that never merges an
+    increment twice passes ``skip_stored=False``: repeated rows then all stay.
     """
     fresh = increment.select(*target.columns)
-    combined = target.unionByName(_new_rows(fresh, target))
+    combined = target.unionByName(_new_rows(fresh, target) if skip_stored else fresh)
     return latest_rows_per_key(combined, keys, order_by, null_safe)
 
 

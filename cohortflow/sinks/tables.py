@@ -41,6 +41,12 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at ``path``."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df`` in one write job.
 
@@ -181,6 +187,7 @@ class PartitionedTable:
         self.partition_col = partition_col
         self.partition_expr = partition_expr
         self.columns = list(columns) if columns else None
+        self._staged: set[str] = set()
 
     def exists(self) -> bool:
         """True once a write has committed a partition (or the marker) into ``root``."""
@@ -232,8 +239,10 @@ class PartitionedTable:
         id) the staging folder lives under ``<root>/_staging/<stage_key>`` and
         is kept until the copy has finished: a replay of the same key that
         finds a complete staged copy only repeats the copy, so a crash in the
-        middle of the partition overwrite loses nothing. Returns the number of
-        rows written to the touched partitions (0 when a staged copy is reused).
+        middle of the partition overwrite loses nothing. An empty file
+        ``<stage_key>.done`` then tells later replays that nothing is left to
+        do, so each key is merged exactly once. Returns the number of rows
+        written to the touched partitions (0 for a replay).
         ``merge(current, increment, keys, **merge_options)`` combines the touched
         partitions with the increment; it defaults to a plain upsert.
         """
@@ -248,17 +257,18 @@ class PartitionedTable:
         schema = inc.select(*stored).schema
         if stage_key is not None:
             staging = f"{self.root}/_staging/{stage_key}"
+            if path_exists(self.spark, f"{staging}.done"):
+                return 0
             if path_exists(self.spark, f"{staging}/_SUCCESS"):
-                staged = self.spark.read.schema(schema).option("basePath", staging).parquet(staging)
-                replace_partitions(staged.select(*stored), self.root, [self.partition_col],
-                                   rebalance=False)
-                remove_own(self.spark, staging)
+                self._copy_staged(staging, schema, stored, stage_key)
                 return 0
         else:
             staging = run_dir(self.spark, "stage-partitions")
+        self._staged.add(staging)
         # The touched partition values are bounded by the calendar, not the data.
         touched = [r[0] for r in inc.select(self.partition_col).distinct().collect()]
-        current = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
+        current = (self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
+                   if self.exists() else inc.select(*stored).where(F.lit(False)))
         values = [v for v in touched if v is not None]
         hit = F.col(self.partition_col).isin(values) if values else F.lit(False)
         if None in touched:
@@ -269,7 +279,15 @@ class PartitionedTable:
         obs = Observation("partition_upsert")
         (rebalanced(merged.observe(obs, F.count(F.lit(1)).alias("rows")), [self.partition_col])
          .write.mode("overwrite").partitionBy(self.partition_col).parquet(staging))
+        self._copy_staged(staging, schema, stored, stage_key)
+        return int(obs.get["rows"])
+
+    def _copy_staged(self, staging: str, schema, stored: list[str], stage_key: str | None) -> None:
+        """Overwrite the live partitions by the staged ones; a copy staged by an earlier run stays on disk."""
         staged = self.spark.read.schema(schema).option("basePath", staging).parquet(staging)
         replace_partitions(staged.select(*stored), self.root, [self.partition_col], rebalance=False)
-        remove_own(self.spark, staging)
-        return int(obs.get["rows"])
+        if stage_key is not None:
+            mark(self.spark, f"{staging}.done")
+        if staging in self._staged:
+            remove_own(self.spark, staging)
+            self._staged.remove(staging)

@@ -82,7 +82,8 @@ def stream_sync_latest(spark: SparkSession, landing: str, schema: StructType, ta
                        partition_col: str | None = None):
     """Drain ``landing`` keeping, per key, the rows with the latest ``order_by`` (ties kept).
 
-    A stored row is replaced only by a newer one, whatever the arrival order.
+    A stored row is replaced only by a newer one, whatever the arrival order. Repeated rows all
+    stay, in one micro-batch or in several: a replay is told by its batch id, not by its values.
     With ``partition_col`` (a key column, such as a report date) the target is
     a :class:`PartitionedTable` and a batch reads and rewrites only the
     partitions it touches; otherwise it is a :class:`SnapshotTable`.
@@ -95,19 +96,13 @@ def stream_sync_latest(spark: SparkSession, landing: str, schema: StructType, ta
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if isinstance(table, PartitionedTable):
-            if table.exists():
-                table.upsert(batch, keys, stage_key=f"batch={batch_id}", merge=upsert_if_newer,
-                             order_by=order_by)
-            else:
-                table.create(upsert_if_newer(batch.where(F.lit(False)), batch, keys, order_by))
+            table.upsert(batch, keys, stage_key=f"batch={batch_id}", merge=upsert_if_newer,
+                         order_by=order_by, skip_stored=False)
             return
         if batch_id in table.versions():
             return
-        if table.exists():
-            merged = upsert_if_newer(table.read(), batch, keys, order_by)
-        else:
-            merged = upsert_if_newer(batch.where(F.lit(False)), batch, keys, order_by)
-        table.commit(merged, version=batch_id)
+        current = table.read() if table.exists() else batch.where(F.lit(False))
+        table.commit(upsert_if_newer(current, batch, keys, order_by, skip_stored=False), version=batch_id)
 
     _run(_landing_stream(spark, landing, schema, max_files), handle, checkpoint, name)
     return table

@@ -130,3 +130,24 @@ def test_stream_sync_into_date_partitions(spark, scratch_dir):
     assert table.read().columns == ["date", "k", "loaded_at", "v"]
     assert sorted((str(r["k"]), r["v"]) for r in table.read().collect()) == \
         [("None", 7), ("None", 8), ("a", 2), ("b", 3)]
+
+
+def test_repeated_rows_stay_however_files_are_batched_and_a_replay_adds_none(spark, scratch_dir):
+    from cohortflow.operators.merge import upsert_if_newer
+    schema = "date date, k string, loaded_at timestamp, v int"
+    row = (dt.date(2024, 1, 1), "a", dt.datetime(2024, 1, 2), 1)
+    batch = spark.createDataFrame([row], schema)
+    landing = os.path.join(scratch_dir, "landing")
+    for _ in range(2):
+        batch.coalesce(1).write.mode("append").parquet(landing)
+    for files in (1, 2):
+        for partition in ("date", None):
+            name = f"{files}-{partition}"
+            table = stream_sync_latest(spark, landing, batch.schema, os.path.join(scratch_dir, "t" + name),
+                                       os.path.join(scratch_dir, "cp" + name), ["date", "k"],
+                                       max_files=files, partition_col=partition)
+            assert [tuple(r) for r in table.read().collect()] == [row, row]
+            if partition:
+                table.upsert(batch, ["date", "k"], stage_key="batch=0", merge=upsert_if_newer,
+                             order_by="loaded_at", skip_stored=False)
+                assert table.read().count() == 2
