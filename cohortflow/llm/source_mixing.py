@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortflow.llm.text import bind
 from cohortflow.sources.tables import read_table
 
-#: Documents that one ordering window sorts.
+#: Documents that one ordering window sorts, at most, on average.
 CELL = 1000
 #: Guards floor and ceil against rounding noise in the due shares.
 NOISE = 1e-9
@@ -91,11 +91,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, *,
     rows = docs.select("*", F.coalesce(F.col(source), F.lit("")).alias("mix_source"), order.alias("mix_order"))
     sizes = rows.groupBy("mix_source").agg(F.count("*").alias("documents"))
 
-    # Number the rows of a source without sorting it in one task: cut its hash range into cells.
+    size, n_cells = sizes.agg(F.ceil(F.sum("documents") / blocks), F.ceil(F.sum("documents") / CELL)).first()
+    size, n_cells = size or 1, n_cells or 1
+
+    # Number the rows of a source without sorting it in one task: cut the hash range into cells. All
+    # sources have the same cells, so rows are dealt by source and cell at once, never by source alone.
     share = F.col("mix_order") / 2.0 ** 64 + 0.5
-    rows = (rows.join(sizes, "mix_source")
-            .withColumn("mix_cell", F.least(F.floor(share * F.ceil(F.col("documents") / CELL)),
-                                            F.ceil(F.col("documents") / CELL) - 1)).drop("documents"))
+    rows = rows.withColumn("mix_cell", F.least(F.floor(share * n_cells), F.lit(n_cells - 1)))
     cells = rows.groupBy("mix_source", "mix_cell").agg(F.count("*").alias("n"))
     before = Window.partitionBy("mix_source").orderBy("mix_cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.select("mix_source", "mix_cell", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("mix_before"))
@@ -111,7 +113,6 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, *,
         Window.unboundedPreceding, -1)), F.lit(0))
     placed = held.select("mix_source", F.col("block").alias("mix_block"), F.col("slot").alias("mix_slot"),
                          start.alias("mix_start"))
-    size = sizes.agg(F.ceil(F.sum("documents") / blocks)).first()[0] or 1
     return (ranked.withColumn("mix_block", F.floor(F.col("mix_rank") / size))
             .join(F.broadcast(placed), ["mix_source", "mix_block"])
             .select(*docs.columns, "mix_block", "mix_slot",
