@@ -11,6 +11,7 @@ partition replacement, appends) are plain Parquet folders.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,6 +137,9 @@ class SnapshotTable:
     def create(self, df: DataFrame) -> None:
         self.commit(df)
 
+    def finish_staged(self, like: DataFrame) -> None:
+        """Nothing to finish: a snapshot is either complete or not read."""
+
     def max_of(self, column: str, newest_partition_only: bool = False):
         from pyspark.sql import functions as F
         return self.read().agg(F.max(column)).first()[0]
@@ -190,10 +194,8 @@ class PartitionedTable:
         self._staged: set[str] = set()
 
     def exists(self) -> bool:
-        """True once a write has committed a partition (or the marker) into ``root``."""
-        prefix = f"{self.partition_col}="
-        return any(n == "_SUCCESS" or n.startswith(prefix)
-                   for n in list_children(self.spark, self.root))
+        """True once a first write has finished; partitions of one that was cut short do not count."""
+        return path_exists(self.spark, f"{self.root}/_SUCCESS")
 
     def _with_partition(self, df: DataFrame) -> DataFrame:
         if self.partition_expr is None:
@@ -211,7 +213,25 @@ class PartitionedTable:
         return df.select(*self.columns) if self.columns else df
 
     def create(self, df: DataFrame) -> None:
+        """Write the first rows. A run stopped half-way leaves no table, and the next one writes it anew."""
         replace_partitions(self._with_partition(df), self.root, [self.partition_col])
+        mark(self.spark, f"{self.root}/_SUCCESS")
+
+    def _stored(self, df: DataFrame) -> DataFrame:
+        """``df`` with the partition column, as it is written."""
+        columns = df.columns if self.partition_col in df.columns else df.columns + [self.partition_col]
+        return self._with_partition(df).select(*columns)
+
+    def finish_staged(self, like: DataFrame) -> None:
+        """Finish every staged copy that an earlier run left complete but not moved over.
+
+        Call it before reading the table's mark: partitions move one by one, so after a stop the
+        newest may be in place while older ones are not. ``like`` has the table's columns.
+        """
+        names = set(list_children(self.spark, f"{self.root}/_staging"))
+        for name in sorted(n for n in names if f"{n}.done" not in names and not n.endswith(".done")):
+            if path_exists(self.spark, f"{self.root}/_staging/{name}/_SUCCESS"):
+                self._copy_staged(name, self._stored(like).schema)
 
     def partition_values(self) -> list[str]:
         """Partition values present, as written in the folder names (NULL excluded)."""
@@ -234,60 +254,54 @@ class PartitionedTable:
                merge=None, **merge_options) -> int:
         """Upsert ``increment`` on ``keys``, rewriting only the touched partitions.
 
-        The merged partitions are first written completely to a staging folder,
-        then copied over the live ones. With ``stage_key`` (a streaming batch
-        id) the staging folder lives under ``<root>/_staging/<stage_key>`` and
-        is kept until the copy has finished: a replay of the same key that
-        finds a complete staged copy only repeats the copy, so a crash in the
-        middle of the partition overwrite loses nothing. An empty file
-        ``<stage_key>.done`` then tells later replays that nothing is left to
-        do, so each key is merged exactly once. Returns the number of rows
-        written to the touched partitions (0 for a replay).
+        The merged partitions are first written completely to
+        ``<root>/_staging/<stage_key>``, then copied over the live ones. The next
+        upsert finishes a complete staged copy that a stopped run left behind, so
+        a crash in the middle of the partition overwrite loses nothing. With a
+        ``stage_key`` (a streaming batch id) an empty file ``<stage_key>.done``
+        tells later replays that nothing is left to do, so each key is merged
+        exactly once. Returns the number of rows written to the touched
+        partitions (0 for a replay).
         ``merge(current, increment, keys, **merge_options)`` combines the touched
         partitions with the increment; it defaults to a plain upsert.
         """
         from pyspark.sql import functions as F
 
         from cohortflow.operators.merge import upsert
-        from cohortflow.session import run_dir
-
-        inc = self._with_partition(increment)
-        columns = increment.columns
-        stored = columns if self.partition_col in columns else columns + [self.partition_col]
-        schema = inc.select(*stored).schema
-        if stage_key is not None:
-            staging = f"{self.root}/_staging/{stage_key}"
-            if path_exists(self.spark, f"{staging}.done"):
-                return 0
-            if path_exists(self.spark, f"{staging}/_SUCCESS"):
-                self._copy_staged(staging, schema, stored, stage_key)
-                return 0
-        else:
-            staging = run_dir(self.spark, "stage-partitions")
-        self._staged.add(staging)
+
+        self.finish_staged(increment)
+        if stage_key is not None and path_exists(self.spark, f"{self.root}/_staging/{stage_key}.done"):
+            return 0
+        inc = self._stored(increment)
+        schema = inc.schema
+        name = stage_key or f"upsert-{uuid.uuid4().hex[:12]}"
+        staging = f"{self.root}/_staging/{name}"
+        self._staged.add(name)
         # The touched partition values are bounded by the calendar, not the data.
         touched = [r[0] for r in inc.select(self.partition_col).distinct().collect()]
         current = (self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
-                   if self.exists() else inc.select(*stored).where(F.lit(False)))
+                   if self.exists() else inc.where(F.lit(False)))
         values = [v for v in touched if v is not None]
         hit = F.col(self.partition_col).isin(values) if values else F.lit(False)
         if None in touched:
             hit = hit | F.col(self.partition_col).isNull()
-        current = current.where(hit).select(*stored)
-        merged = (merge or upsert)(current, inc.select(*stored), keys, **merge_options)
+        current = current.where(hit).select(*inc.columns)
+        merged = (merge or upsert)(current, inc, keys, **merge_options)
         from pyspark.sql import Observation
         obs = Observation("partition_upsert")
         (rebalanced(merged.observe(obs, F.count(F.lit(1)).alias("rows")), [self.partition_col])
          .write.mode("overwrite").partitionBy(self.partition_col).parquet(staging))
-        self._copy_staged(staging, schema, stored, stage_key)
+        self._copy_staged(name, schema, keep_mark=stage_key is not None)
         return int(obs.get["rows"])
 
-    def _copy_staged(self, staging: str, schema, stored: list[str], stage_key: str | None) -> None:
+    def _copy_staged(self, name: str, schema, keep_mark: bool = True) -> None:
         """Overwrite the live partitions by the staged ones; a copy staged by an earlier run stays on disk."""
+        staging = f"{self.root}/_staging/{name}"
         staged = self.spark.read.schema(schema).option("basePath", staging).parquet(staging)
-        replace_partitions(staged.select(*stored), self.root, [self.partition_col], rebalance=False)
-        if stage_key is not None:
+        replace_partitions(staged.select(*schema.names), self.root, [self.partition_col], rebalance=False)
+        mark(self.spark, f"{self.root}/_SUCCESS")
+        if keep_mark:
             mark(self.spark, f"{staging}.done")
-        if staging in self._staged:
+        if name in self._staged:
             remove_own(self.spark, staging)
-            self._staged.remove(staging)
+            self._staged.remove(name)
