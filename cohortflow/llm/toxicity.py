@@ -23,11 +23,8 @@ from cohortflow.sources.tables import read_table
 WORD = re.compile(r"\w+")
 #: Labelled rows that the examples are drawn from, evenly by a hash of their ids.
 EXAMPLES = 10_000
-TERMS = 400
 #: Log-likelihood ratio from which a term's link with the label is taken to be no accident.
 LEAST_LINK = 30.0
-#: Terms with less than this share of the strongest link are left out: they mark one copied text.
-LEAST_SHARE = 0.25
 NEAREST = 25
 BLOCK = 64
 #: The overall share of toxic examples votes with the weight of one perfect match.
@@ -50,20 +47,17 @@ class Examples:
     @classmethod
     def build(cls, terms: list[str], counts: list[Counter], ids: list[int], toxic: list[int]) -> Examples:
         place = {t: i for i, t in enumerate(terms)}
-        matrix = np.zeros((len(counts), len(terms)))
-        for row, found in enumerate(counts):
-            for term, n in found.items():
-                matrix[row, place[term]] = n
-        idf = np.log((1 + len(counts)) / (1 + (matrix > 0).sum(axis=0))) + 1
-        matrix = np.log1p(matrix) * idf
-        matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
-        blocks = -(-len(counts) // BLOCK)
-        padded = np.zeros((blocks * BLOCK, len(terms)))
-        padded[:len(counts)] = matrix
-        largest = padded.reshape(blocks, BLOCK, len(terms)).max(axis=1).T if blocks else np.zeros((len(terms), 0))
-        rows = [np.flatnonzero(matrix[:, t]) for t in range(len(terms))]
-        return cls(place, idf, np.array(ids, dtype=np.int64), np.array(toxic, dtype=float), rows,
-                   [matrix[r, t] for t, r in enumerate(rows)], largest, float(np.mean(toxic)) if toxic else 0.0)
+        row = np.repeat(np.arange(len(counts)), np.array([len(c) for c in counts], dtype=np.int64))
+        term = np.array([place[t] for c in counts for t in c], dtype=np.int64)
+        idf = np.log((1 + len(counts)) / (1 + np.bincount(term, minlength=len(terms)))) + 1
+        weight = np.log1p(np.array([n for c in counts for n in c.values()], dtype=float)) * idf[term]
+        weight /= np.sqrt(np.bincount(row, weight ** 2, len(counts)))[row]
+        largest = np.zeros((len(terms), -(-len(counts) // BLOCK)))
+        np.maximum.at(largest, (term, row // BLOCK), weight)
+        order = np.argsort(term, kind="stable")  # rows stay in order within a term
+        cuts = np.searchsorted(term[order], np.arange(1, len(terms)))
+        return cls(place, idf, np.array(ids, dtype=np.int64), np.array(toxic, dtype=float), np.split(row[order], cuts),
+                   np.split(weight[order], cuts), largest, float(np.mean(toxic)) if toxic else 0.0)
 
     def nearest(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The examples with the largest cosines above 0, and those cosines."""
@@ -117,7 +111,8 @@ def learn_examples(docs: DataFrame, labels: DataFrame, size: int = EXAMPLES) ->
     """An index over at most ``size`` labelled documents outside the held-out fifth.
 
     The classifier is fitted on this sample only; its size bounds what reaches the driver. Terms
-    that toxic examples hold more often than chance allows are its dimensions.
+    that toxic examples hold more often than chance allows are its dimensions, however rare they are
+    beside the commonest: insults of a language with few documents are among them.
     """
     chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -135,13 +130,12 @@ def learn_examples(docs: DataFrame, labels: DataFrame, size: int = EXAMPLES) ->
     least = max(3, n_toxic // 100)
     seen = (words.select("toxic", F.explode("words").alias("word")).groupBy("word")
             .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).where(F.col("toxic") >= least)
-            .orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "word").limit(20 * TERMS).toPandas())
+            .orderBy("word").toPandas())  # at most 100 times the words of an average toxic example
     toxic, clean = seen["toxic"].to_numpy(float), seen["clean"].to_numpy(float)
     n_clean = max(n_all - n_toxic, 1)
     link = np.where(toxic / max(n_toxic, 1) > 2 * clean / n_clean,
                     _link(np.minimum(toxic, n_toxic), np.minimum(clean, n_clean), max(n_toxic, 1), n_clean), 0)
-    needed = max(LEAST_LINK, LEAST_SHARE * link.max(initial=0))
-    terms = seen["word"].to_numpy()[[i for i in np.argsort(-link, kind="stable")[:TERMS] if link[i] >= needed]].tolist()
+    terms = seen["word"].to_numpy()[link >= LEAST_LINK].tolist()
     known = frozenset(terms)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,6 +37,15 @@ def test_held_out_labels_are_predicted(spark):
     assert {r["doc_id"]: r["score"] for r in score_toxicity(docs, turned).collect()} == {i: r["score"] for i, r in got.items()}
 
 
+def test_insults_of_a_rare_language_count(spark):
+    rare = range(0, 600, 30)
+    texts = [prose(i, 60) + (" zopenco" if i in rare else " " + " ".join(RUDE) if i % 5 == 0 else "") for i in range(600)]
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(600)], "doc_id bigint, quality int, toxic int")
+    got = {r["doc_id"]: r for r in score_toxicity(spark.createDataFrame(rows(texts), SCHEMA), labels).collect()}
+    assert any(got[i]["held_out"] for i in rare)
+    assert all(r["predicted"] == int(i % 5 == 0) for i, r in got.items() if r["held_out"])
+
+
 def test_nearest_examples_are_exact():
     from collections import Counter
     rng = random.Random(2)
