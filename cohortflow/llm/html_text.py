@@ -28,7 +28,11 @@ PART = re.compile(r"[a-z]+")
 WORD = re.compile(r"\w+")
 
 #: Their text is never shown.
-HIDDEN = frozenset("script style template noscript head title iframe object svg canvas select option".split())
+HIDDEN = frozenset("script style template noscript title iframe noframes object svg canvas select datalist option".split())
+#: Elements in which nothing is markup but their own end tag.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in "script style title iframe noframes textarea".split()}
+#: What a page's head may hold; any other element ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that do not end a block of text.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup "
@@ -55,7 +59,7 @@ SAMPLE_PAGES, LAYOUTS, STEPS = 300, 1200, 260
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """The leaf blocks of a page in order: tag path, text with single spaces, linked characters."""
-    found, stack, parts, linked, at, hidden = [], [], [], 0, 0, None
+    found, stack, parts, linked, at, hidden, head = [], [], [], 0, 0, None, None
 
     def close() -> None:
         nonlocal parts, linked
@@ -70,8 +74,12 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if any(tag == "a" for tag, _ in stack):
             linked += len(text)
 
-    for m in MARKUP.finditer(page):
+    marks = MARKUP.finditer(page)
+    while m := next(marks, None):
         tag = (m[2] or "").lower()
+        if tag in RAW and not m[1] and not m[3].endswith("/"):
+            end = RAW[tag].search(page, m.end())
+            marks = MARKUP.finditer(page, end.start() if end else len(page))
         if hidden:
             if m[1] and tag == hidden:
                 hidden = None
@@ -84,6 +92,9 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         if tag not in INLINE:
             close()
+        if head is not None and not m[1] and tag not in IN_HEAD:
+            del stack[head:]
+            head = None
         if m[1]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
@@ -95,6 +106,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                 depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
                 if depth is not None and all(t in INLINE or t == tag for t, _ in stack[depth:]):
                     del stack[depth:]
+            if tag == "head":
+                head = len(stack)
             names = " ".join(NAMES.findall(m[3])) if m[3] else ""
             stack.append((tag, f"{tag} {names}".lower()))
     if not hidden:

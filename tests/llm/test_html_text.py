@@ -35,6 +35,15 @@ def test_blocks_decode_and_join_white_space():
     assert [t for _, t, _ in blocks("a&nbsp;b <i>c</i>\n\td<div>e&amp;lt;</div><style>p{}</style>f<!-- g")] == ["a b c d", "e&lt;", "f"]
 
 
+@pytest.mark.parametrize("before", [
+    "<body><script>for(i=0;i<n;i++)go();</script>", "<head><script>if(a<b)go('</p>')</SCRIPT ><title>a <b</title></head><body>",
+    "<html><head><meta charset=utf-8><title>T</title><body>", "<head><title>T</title><link rel=x>",
+    "<svg><style>a<b{}</style></svg>", "<datalist><option value=a><option value=b></datalist>"])
+def test_scripts_and_open_heads_hide_only_themselves(before):
+    assert [(path[-1].strip(), text) for path, text, _ in blocks(f"{before}<p>one</p><div>two</div>")] == [("p", "one"), ("div", "two")]
+    assert not any("head" in path for path, _, _ in blocks(f"{before}<p>one</p>"))
+
+
 def test_held_out_layouts():
     texts, hashes = [prose(i, 40).replace("\n", " ") for i in range(80)], Hashes()
 
