@@ -2,7 +2,8 @@
 
 Passwords and keys are random, so a compressor that knows the text around a string and a list of
 common identifiers still needs about as many bytes for it as it has. Names, words and repeated
-values cost few. Only strings shortly after a word such as "key" or "credential" are measured.
+values cost few. Only strings shortly after a word such as "key" or "credential" are measured, and
+those shortly after a measured one, as long keys are written in several parts.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ SENSITIVE_WORDS = ("password", "passwd", "passphrase", "secret", "token", "key",
                    "authorization", "private", "signature")
 SENSITIVE = re.compile(rf"(?:{'|'.join(SENSITIVE_WORDS)})", re.IGNORECASE | re.ASCII)
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
-#: A candidate begins at most so many characters after a sensitive word.
+#: A candidate begins at most so many characters after a sensitive word or the last candidate.
 REACH = 40
+#: The last line of a key block, which may be short or have no digit.
+LAST_LINE = re.compile(r"(?:\s|\\[rn])+([A-Za-z0-9+/=]+)(?=(?:\s|\\[rn])*-----END)")
 #: Characters on either side that the compressor knows.
 AROUND = 400
 #: Compressed bytes for each character from which a string counts as random.
@@ -73,10 +76,14 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
     if any(w in lowered for w in SENSITIVE_WORDS):
         taken, after = sorted((s, e) for s, _, e in spans), 0
         for word in SENSITIVE.finditer(text):
+            near = word.end()
             while found := CANDIDATE.search(text, max(after, word.end())):
-                if found.start() > word.end() + REACH:
+                if found.start() > near + REACH:
                     break
-                after = found.end()
+                after = near = found.end()
+                if last := LAST_LINE.match(text, after):
+                    spans.append((last.start(1), 3, last.end(1)))
+                    after = near = last.end(1)
                 if any(s < found.end() and found.start() < e for s, e in taken):
                     continue
                 around = text[max(0, found.start() - AROUND):found.start()] + text[found.end():found.end() + AROUND]
