@@ -1,4 +1,6 @@
 import corpus_pipeline
+from cohortflow.llm.source_mixing import mix_sources
+from cohortflow.llm.storage import stored
 from llm.corpus import SCHEMA, odd_texts, prose, rows
 
 
@@ -17,3 +19,16 @@ def test_stages_keep_clean_documents_and_columns(spark, scratch_dir):
     assert "[secret]" in kept[len(texts) - 1] and "abcdefgh12345678" not in kept[len(texts) - 1]
     result = corpus_pipeline.run(spark, scratch_dir)
     assert result.count() == len(kept) and result.where("not exact").count() == 0
+
+
+def test_tokens_keep_their_place_in_the_mix(spark, scratch_dir):
+    docs = spark.createDataFrame(rows([prose(i, 20) for i in range(400)]), SCHEMA)
+    mix = corpus_pipeline.mixed(spark, docs, scratch_dir)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files = stored(mix, "mixed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(files.inputFiles()) > 1
+    got = {r["doc_id"]: r["position"] for r in corpus_pipeline.tokenized(spark, files, scratch_dir).collect()}
+    assert got == {r["doc_id"]: r["mix_position"] for r in mix_sources(docs).collect()}
