@@ -2,8 +2,8 @@
 
 A line that very many different documents of one host repeat is navigation, a notice or a
 template rather than content. Lines are normalised and hashed, the distinct documents holding
-each are counted per host, lines above the limit count as removed, and a document that loses most
-of its text that way is rejected.
+each are counted per host, lines above the limit are removed, and a document that loses most of its
+text that way is rejected.
 """
 
 from __future__ import annotations
@@ -47,19 +47,21 @@ def _repeated_lines(text: Column) -> Column:
     return bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-def score_quality(docs: DataFrame, *, host: str = "source", line_limit: int = 20,
+def score_quality(docs: DataFrame, *, host: str = "source", line_share: float = 0.05, least_documents: int = 5,
                   kept_share: float = 1 / 3, min_words: int = 20,
                   max_repeat_share: int = 30) -> DataFrame:
     """One row per row of ``docs`` with its counts and verdicts.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    kept, boilerplate_share``. A document fails the base rules with fewer than ``min_words`` words
+    kept, boilerplate_share, text``. A document fails the base rules with fewer than ``min_words`` words
     or more than ``max_repeat_share`` percent of them inside repeated eight-word windows. It is
-    kept if it passes and at least ``kept_share`` of its characters lie outside lines that more than
-    ``line_limit`` different documents of its host contain (compared in lower case, trimmed).
+    kept if it passes and at least ``kept_share`` of its characters lie outside common lines: those
+    that at least ``least_documents`` different documents of its host contain, and more than
+    ``line_share`` of them all (compared in lower case, trimmed). ``text`` is without common lines;
+    the counts are of the whole text.
 
     Exact copies count as one document, so copying a page does not turn it into boilerplate. A
-    NULL text has no words and fails; a NULL host is a host of its own; repeated rows each get
+    NULL text counts as empty and fails; a NULL host is a host of its own; repeated rows each get
     their row; other columns of ``docs`` are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -72,19 +74,22 @@ def score_quality(docs: DataFrame, *, host: str = "source", line_limit: int = 20
              .select("host", "key", "key2", F.xxhash64("line").alias("line"), F.length("line").alias("n"))
              .where("n > 0")
              .groupBy("host", "key", "key2", "line").agg(F.sum("n").alias("n")))
+    hosts = keyed.groupBy("host").agg(F.count_distinct("key", "key2").alias("of_host"))
     common = (lines.groupBy("host", "line").agg(F.count("*").alias("documents"))
-              .where(F.col("documents") > line_limit))
+              .where(F.col("documents") >= least_documents).join(hosts, "host")
+              .where(F.col("documents") > line_share * F.col("of_host")).drop("of_host"))
     # Copies share a key, so both sums hold each line once per copy and their ratio is a document's.
     shares = (lines.join(common, ["host", "line"], "left")
               .groupBy("host", "key", "key2")
               .agg((F.sum(F.when(F.col("documents").isNotNull(), F.col("n")).otherwise(0))
-                    / F.sum("n")).alias("boilerplate_share"))
+                    / F.sum("n")).alias("boilerplate_share"),
+                   F.collect_list(F.when(F.col("documents").isNotNull(), F.col("line"))).alias("common"))
               .where("boilerplate_share > 0"))
 
     n_words = F.col("n_words")
     counted = keyed.select("*", words(F.col("text")).alias("words")).select(
         "*", windows(F.col("words"), REPEAT_WIDTH).alias("windows")).select(
-        "doc_id", "host", "key", "key2",
+        "doc_id", "host", "key", "key2", "text",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(_without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
@@ -93,10 +98,12 @@ def score_quality(docs: DataFrame, *, host: str = "source", line_limit: int = 20
     ).withColumn("base_failed", (n_words < min_words)
                  | (100 * F.col("n_repeat_words") > max_repeat_share * n_words))
     share = F.coalesce("boilerplate_share", F.lit(0.0))
+    own_lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common", F.xxhash64(F.lower(F.trim(x)))))
     return (counted.join(shares, ["host", "key", "key2"], "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", (~F.col("base_failed") & (1 - share >= kept_share)).alias("kept"),
-                    share.alias("boilerplate_share")))
+                    share.alias("boilerplate_share"),
+                    F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(own_lines, "\n")).alias("text")))
 
 
 def run_quality_rules(spark: SparkSession, tables: str) -> DataFrame:

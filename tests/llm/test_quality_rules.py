@@ -36,6 +36,16 @@ def test_lines_shared_by_a_host_reject_what_they_fill(spark):
     assert got[500]["kept"], "another host counts for itself"
 
 
+def test_common_lines_are_removed_and_the_limit_follows_the_host(spark):
+    own = [prose(i, 60) for i in range(30)]
+    near = [f"{prose(999, 200)}\nending {i}" for i in range(25)]
+    data = [(i, f" Home About\n{t}\nhome about", "en", "small", 0) for i, t in enumerate(own)] + [
+        (100 + i, t, "en", "large", 0) for i, t in enumerate(near + [prose(2000 + i, 30) for i in range(600)])]
+    got = {r["doc_id"]: r for r in score_quality(spark.createDataFrame(data, SCHEMA)).collect()}
+    assert [got[i]["text"] for i in range(30)] == own
+    assert all(got[100 + i]["kept"] and got[100 + i]["text"] == t for i, t in enumerate(near)), "few of a large host"
+
+
 def test_empty_table_and_clashing_columns(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert score_quality(empty).count() == 0
