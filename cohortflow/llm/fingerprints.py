@@ -16,8 +16,9 @@ from cohortflow.llm.text import bind, windows, words
 from cohortflow.sources.tables import read_table
 
 WIDTH = 5
-#: One shingle hash in so many is kept.
-SCALE = 8
+#: One shingle hash in so many is kept. A passage of ten words inside a long text is missed when none of
+#: its six hashes is kept: with a chance of 1 in 64 here, and of 45 in 100 if it were one hash in eight.
+SCALE = 2
 LEAST_ID = -(2 ** 63)
 
 

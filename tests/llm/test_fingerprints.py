@@ -37,6 +37,15 @@ def test_sketches_merge_and_estimate_containment(spark):
     assert near > 0.95 and far < 0.05 and 5 * size < total
 
 
+def test_short_passages_are_found_in_long_texts(spark):
+    long = prose(1, 6000)
+    words = long.split(" ")
+    kept = spark.range(1).select(sketch(F.lit(long))).first()[0]
+    passages = spark.createDataFrame([(" ".join(words[i:i + 10]),) for i in range(0, 5000, 25)], "text string")
+    near = containment(sketch(F.col("text")), F.lit(kept))
+    assert passages.where(near == 1).count() > 0.95 * 200
+
+
 def test_one_row_is_its_own_next_and_empty_tables_work(spark):
     assert compare_with_edits(spark.createDataFrame([], SCHEMA)).count() == 0
     only = compare_with_edits(spark.createDataFrame([(None, "a b c d e f", None, None, None)], SCHEMA)).collect()
