@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -69,6 +70,17 @@ def _texts(tokenizer: str, ids: str, text: str) -> Step:
     return text, "string", texts
 
 
+def _exact(tokenizer: str, text: str, ids: str, exact: str) -> Step:
+    def compared(batch: pa.RecordBatch) -> Iterator[pa.Array]:
+        row = 0
+        for decoded in _texts(tokenizer, ids, text)[2](batch):
+            stated = batch[text].slice(row, len(decoded)).fill_null("")
+            yield pc.equal(stated, decoded.cast(stated.type))
+            row += len(decoded)
+
+    return exact, "boolean", compared
+
+
 def encode(docs: DataFrame, tokenizer: str, *, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` as the last column, ``ids`` (``array<int>``).
 
@@ -87,6 +99,11 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     return _with_columns(docs, _ids(tokenizer, "text", "ids"), _texts(tokenizer, "ids", "decoded"))
 
 
+def encode_checked(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``docs`` with the ``ids`` of ``text`` and whether they decode to it (``exact``), in one pass."""
+    return _with_columns(docs, _ids(tokenizer, "text", "ids"), _exact(tokenizer, "text", "ids", "exact"))
+
+
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every row, to audit a tokenizer.
 

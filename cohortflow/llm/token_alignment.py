@@ -30,7 +30,7 @@ from cohortflow.llm.vocabulary import Vocabulary, in_portions, tokenizer_path
 from cohortflow.sources.tables import read_table
 
 #: Ends in one piece of a merge, and tokens after which a block of documents is closed.
-PIECE, BLOCK = 1 << 17, 1 << 21
+PIECE, BLOCK = 1 << 17, 1 << 20
 DOCUMENT = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
 #: ``pairs`` ascend and ``holders`` counts the block's documents with each. ``used`` has every document's
 #: pairs as places in ``pairs``, each less the one before, and ``times`` how often it links them.
@@ -84,11 +84,11 @@ class Pair:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of a space and each text on either side; none where they do not give back its bytes."""
-        none = np.empty(0, np.int64)
+        none = np.empty(0, np.int32)
         for text, a, b in zip(texts, self.a.encode([" " + t for t in texts]), self.b.encode(texts, num_threads=1)):
             whole = (" " + text).encode()
             same = text and whole == b"".join(map(self.pieces.__getitem__, b)) == b"".join(map(self.a.pieces.__getitem__, a.tolist()))
-            yield (a.astype(np.int64), np.array(b, dtype=np.int64)) if same else (none, none)
+            yield (a.view(np.int32), np.array(b, dtype=np.int32)) if same else (none, none)
 
 
 @functools.lru_cache(maxsize=1)
@@ -146,7 +146,7 @@ def _block(number: int, doc_ids: list, tokens: list[tuple[np.ndarray, np.ndarray
     ends = np.append(0, ends)[np.append(0, np.cumsum(n_groups))]
     digests = [hashlib.sha256(text[s:e - 1]).hexdigest() if e > s else "" for s, e in zip(ends, ends[1:])]
 
-    pairs, place = np.unique(a[i] << 32 | b[j], return_inverse=True)
+    pairs, place = np.unique(a[i].astype(np.int64) << 32 | b[j], return_inverse=True)
     used, times = np.unique(doc * max(len(pairs), 1) + place, return_counts=True)
     holder, used = np.divmod(used, max(len(pairs), 1))
     n_pairs = np.bincount(holder, minlength=len(tokens))

@@ -20,8 +20,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-#: Fragments that a task remembers before it starts afresh.
-REMEMBERED = 300_000
+#: Characters of fragments that a task remembers before it starts afresh, and of the longest it remembers.
+REMEMBERED, LONGEST = 1 << 20, 100
 #: White space at which the usual split patterns begin a new piece.
 SPACES = " \n\t\r"
 #: Characters that only Python takes for white space.
@@ -77,6 +77,7 @@ class Vocabulary:
         self._ranks = ranks, ends
         self.fragments = re.compile(self._pattern())
         self.seen: dict[str, bytes] = {}
+        self.held = 0
 
     @functools.cached_property
     def tokenizer(self):
@@ -97,6 +98,7 @@ class Vocabulary:
         order = sorted(ends, key=ends.get) + sorted(ranks, key=ranks.get)
         known = ends | ranks
         self.ids = np.array([known[p] for p in order], dtype=np.int64)
+        self.id_of_rank = self.ids.tolist()
         self.gap = order.index(b" ")
         return Encoding("fragments", pat_str=r"[^\n ]+\n| " if self.end else PIECES,
                         mergeable_ranks={p: r for r, p in enumerate(order)}, special_tokens={})
@@ -111,7 +113,7 @@ class Vocabulary:
         if self.end:
             return self._encode_words(fragments)
         encode = self.encoder.encode_ordinary
-        ids = self.ids.tolist()
+        ids = self.id_of_rank
         return [array("I", [ids[r] for r in encode(f)]).tobytes() for f in fragments]
 
     def _encode_words(self, fragments: list[str]) -> list[bytes]:
@@ -148,9 +150,12 @@ class Vocabulary:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens at its ends."""
         split = [self._split(t) for t in texts]
-        if len(self.seen) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.seen.clear()
+            self.held = 0
         new = list(set().union(*split).difference(self.seen))
+        self.held += sum(map(len, new))
+        long = [f for f in new if len(f) > LONGEST]
         marked = [f for f in new if "|" in f and any(t in f for t in self.special)]
         for f in marked:
             self.seen[f] = array("I", self.tokenizer.encode(f, add_special_tokens=False).ids).tobytes()
@@ -159,7 +164,11 @@ class Vocabulary:
         if new:
             self.seen.update(zip(new, self._encode_new(new)))
         look = self.seen.__getitem__
-        return [np.frombuffer(b"".join(map(look, fragments)), dtype=np.uint32) for fragments in split]
+        found = [np.frombuffer(b"".join(map(look, fragments)), dtype=np.uint32) for fragments in split]
+        for f in long:
+            self.held -= len(f)
+            del self.seen[f]
+        return found
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, special tokens included; bytes that are no UTF-8 become U+FFFD."""
