@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortflow.llm.bpe import encode_and_decode
+from cohortflow.llm.bpe import encode_checked
 from cohortflow.llm.jaccard_join import drop_near_duplicates
 from cohortflow.llm.secret_scan import redact_secrets
 from cohortflow.llm.source_mixing import mix_sources
@@ -42,19 +42,19 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, whether they decode to its text, and its ``position`` in the mix.
 
-    ``docs`` must be read from files. Their order by name, and that of the rows within each, is the
-    order in which they were written; ``position`` counts it from 0 without gaps.
+    ``docs`` must be read from files. Their order by the numbers in their names, and that of the rows
+    within each, is the order in which they were written; ``position`` counts it from 0 without gaps.
     """
     file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("int")  # has more digits from 100,000 files on
+    before = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
     files = (docs.select(file.alias("file"), row.alias("row")).groupBy("file").agg((F.max("row") + 1).alias("n"))
              .select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")))
     placed = (docs.select("doc_id", "source", "text", file.alias("file"), row.alias("row"))
               .join(F.broadcast(files), "file")
               .select("doc_id", "source", "text", (F.col("first") + F.col("row")).alias("position")))
-    encoded = encode_and_decode(placed, tokenizer_path("byte_bpe_50k.json"))
-    return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"),
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"), "position")
+    encoded = encode_checked(placed, tokenizer_path("byte_bpe_50k.json"))
+    return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), "exact", "position")
 
 
 STAGES = [
