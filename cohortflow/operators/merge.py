@@ -27,13 +27,23 @@ def _key_condition(keys: Sequence[str], renamed: Sequence[str], null_safe: bool)
     return cond
 
 
-def drop_matching_keys(target: DataFrame, increment: DataFrame, keys: Sequence[str],
-                       null_safe: bool = True) -> DataFrame:
-    """Target rows whose key occurs in no increment row."""
+def _by_key(target: DataFrame, increment: DataFrame, keys: Sequence[str], null_safe: bool, how: str) -> DataFrame:
     keys = list(keys)
     renamed = [f"__inc_{i}" for i in range(len(keys))]
     inc_keys = increment.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).distinct()
-    return target.join(inc_keys, _key_condition(keys, renamed, null_safe), "left_anti")
+    return target.join(inc_keys, _key_condition(keys, renamed, null_safe), how)
+
+
+def drop_matching_keys(target: DataFrame, increment: DataFrame, keys: Sequence[str],
+                       null_safe: bool = True) -> DataFrame:
+    """Target rows whose key occurs in no increment row."""
+    return _by_key(target, increment, keys, null_safe, "left_anti")
+
+
+def keep_matching_keys(target: DataFrame, increment: DataFrame, keys: Sequence[str],
+                       null_safe: bool = True) -> DataFrame:
+    """Target rows whose key occurs in the increment."""
+    return _by_key(target, increment, keys, null_safe, "left_semi")
 
 
 def upsert(target: DataFrame, increment: DataFrame, keys: Sequence[str],

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.columns import as_date, counted_purchase, day_of, device_key, is_open
 from cohortflow.operators.dedupe import latest_per_key, one_per_id
 from cohortflow.plans.params import REPORT_AS_OF, REPORT_START, REVENUE_HORIZONS
-from cohortflow.session import use_utc
+from cohortflow.session import materialize, use_utc
 from cohortflow.sources.tables import Tables
 
 CELL_KEYS = ("created_date", "install_date", "days_since_install",
@@ -55,30 +55,39 @@ def day_range_filter(ts_col: str, first_day, last_day) -> F.Column:
     return (F.col(ts_col) >= lo) & (F.col(ts_col) < hi)
 
 
-def daily_activity_cells(device_events: DataFrame, start=REPORT_START,
-                         as_of=REPORT_AS_OF) -> DataFrame:
-    """Per-day cohort activity cells (money in cents).
+def activity_cells(device_events: DataFrame, start=REPORT_START, as_of=REPORT_AS_OF) -> DataFrame:
+    """Sessions, active devices and counted purchase revenue of each cell of ``CELL_KEYS``.
 
     Events dated ``start`` to ``as_of + 1`` are kept (one row per event id);
     the extra day mirrors the original view, which reads events up to
-    tomorrow. ``app_country_sessions`` is the sum of sessions over the cells
-    of the same activity date, app and country, NULL countries pooled as
-    ``'un'``.
+    tomorrow.
     """
     last = to_day(as_of) + dt.timedelta(days=1)
     ev = device_events.select(*_EVENT_COLUMNS).where(day_range_filter("created_at", start, last))
-    ev = one_per_id(ev)
     opened = is_open()
-    cells = (ev
-             .withColumn("created_date", day_of("created_at"))
-             .withColumn("install_date", day_of("acquired_at"))
-             .withColumn("days_since_install", F.datediff("created_date", "install_date"))
-             .groupBy(*CELL_KEYS)
-             .agg(F.count_if(opened).alias("sessions"),
-                  F.count_distinct(F.when(opened, device_key())).alias("dau"),
-                  F.sum(F.when(counted_purchase(), F.col("revenue")).otherwise(F.lit(0)))
-                  .alias("iap_revenue")))
-    pool = F.coalesce(F.col("country"), F.lit("un"))
+    return (one_per_id(ev).select("*", *cell_days())
+            .groupBy(*CELL_KEYS)
+            .agg(F.count_if(opened).alias("sessions"),
+                 F.count_distinct(F.when(opened, device_key())).alias("dau"),
+                 F.sum(F.when(counted_purchase(), F.col("revenue")).otherwise(F.lit(0)))
+                 .alias("iap_revenue")))
+
+
+def cell_days() -> list[F.Column]:
+    """An event's activity day, install day and age, as its cell names them."""
+    created, installed = day_of("created_at"), day_of("acquired_at")
+    return [created.alias("created_date"), installed.alias("install_date"),
+            F.datediff(created, installed).alias("days_since_install")]
+
+
+def session_pool() -> F.Column:
+    """The country under which sessions are pooled: NULL countries together as ``'un'``."""
+    return F.coalesce(F.col("country"), F.lit("un"))
+
+
+def with_session_totals(cells: DataFrame) -> DataFrame:
+    """Adds ``app_country_sessions``: all sessions of the cell's activity date, app and country pool."""
+    pool = session_pool()
     totals = (cells.groupBy(F.col("created_date").alias("__day"), F.col("app_id").alias("__app"), pool.alias("__country"))
               .agg(F.sum("sessions").alias("app_country_sessions")))
     same_pool = (F.col("created_date").eqNullSafe(F.col("__day")) & F.col("app_id").eqNullSafe(F.col("__app"))
@@ -86,6 +95,12 @@ def daily_activity_cells(device_events: DataFrame, start=REPORT_START,
     return cells.join(totals, same_pool).select(*CELL_KEYS, "sessions", "dau", "app_country_sessions", "iap_revenue")
 
 
+def daily_activity_cells(device_events: DataFrame, start=REPORT_START,
+                         as_of=REPORT_AS_OF) -> DataFrame:
+    """Per-day cohort activity cells with their session totals (money in cents)."""
+    return with_session_totals(activity_cells(device_events, start, as_of))
+
+
 def daily_ad_revenue_by_app(daily_ad_revenue: DataFrame, publisher_apps: DataFrame,
                             start=REPORT_START, as_of=REPORT_AS_OF) -> DataFrame:
     """Publisher ad revenue (cents) per date, app and country.
@@ -114,11 +129,16 @@ def cohort_metrics(device_events: DataFrame, daily_ad_revenue: DataFrame,
     """
     if revenue_date not in ("install", "activity"):
         raise ValueError("revenue_date must be 'install' or 'activity'")
-    cells = daily_activity_cells(device_events, start, as_of)
+    # Totals are sums over the cells, so the cells are kept and the events scanned once.
+    cells = with_session_totals(materialize(activity_cells(device_events, start, as_of)))
     ad = daily_ad_revenue_by_app(daily_ad_revenue, publisher_apps, start, as_of)
+    return allocate_ad_revenue(cells, ad, "install_date" if revenue_date == "install" else "created_date")
+
+
+def allocate_ad_revenue(cells: DataFrame, ad: DataFrame, match_col: str = "install_date") -> DataFrame:
+    """Cohort cells: each gets its share, by sessions, of the ad revenue of its ``match_col``, app and country."""
     ad = ad.select(F.col("date").alias("__ad_date"), F.col("app_id").alias("__ad_app"),
                    F.col("country").alias("__ad_country"), F.col("revenue").alias("__ad_revenue"))
-    match_col = "install_date" if revenue_date == "install" else "created_date"
     joined = cells.join(ad, (F.col(match_col) == F.col("__ad_date"))
                         & (F.col("app_id") == F.col("__ad_app"))
                         & (F.col("country") == F.col("__ad_country")), "inner")
