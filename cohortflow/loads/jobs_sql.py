@@ -15,7 +15,7 @@ SLICED_CURSOR_SYNC_SQL = "SELECT DISTINCT * FROM device_events WHERE loaded_at I
 REPLICATE_TABLES_SQL = f"""
 SELECT 'device_events' AS table_name, 'cursor' AS method,
        (SELECT count(*) FROM device_events WHERE loaded_at IS NOT NULL) AS rows_extracted,
-       (SELECT count(DISTINCT id) FROM device_events WHERE loaded_at IS NOT NULL) AS target_rows
+       (SELECT count(*) FROM device_events WHERE loaded_at IS NOT NULL) AS target_rows
 UNION ALL
 SELECT 'daily_ad_revenue', 'cursor',
        (SELECT count(*) FROM daily_ad_revenue WHERE loaded_at IS NOT NULL),
@@ -97,3 +97,19 @@ ALIGN_TO_TARGET_SCHEMA_SQL = """
 SELECT try_strptime(date, '%Y-%m-%d')::DATE AS date, country, applicationId, campaignName,
        spend, installs
 FROM network_report"""
+
+
+def _load_days(table: str, keys: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, load_date, CAST(sum(n) AS BIGINT) AS rows_extracted,
+       count(*) FILTER (load_date = since) AS keys_inserted, count(*) FILTER (load_date > since) AS keys_updated,
+       CAST(sum(count(*) FILTER (load_date = since)) OVER (ORDER BY load_date) AS BIGINT) AS target_keys
+FROM (SELECT load_date, n, min(load_date) OVER (PARTITION BY {keys}) AS since
+      FROM (SELECT {keys}, CAST(timezone('UTC', loaded_at) AS DATE) AS load_date, count(*) AS n
+            FROM {table} WHERE loaded_at IS NOT NULL GROUP BY ALL))
+GROUP BY load_date"""
+
+
+DAILY_LOAD_REPORT_SQL = " UNION ALL ".join(f"({_load_days(table, keys)})" for table, keys in (
+    ("device_events", "id"), ("daily_ad_revenue", "id"),
+    ("reporting_metrics", "date, app_id, campaign_id, country, site_id")))

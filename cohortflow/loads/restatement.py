@@ -10,10 +10,11 @@ would land in, and replace, a NULL partition).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from cohortflow.functions.columns import day_of
 from cohortflow.operators.dedupe import latest_rows_per_key
@@ -66,6 +67,52 @@ def newest_fetch_rows(flat: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_rows_per_key(keyed, list(keys), "__fetch_day").drop("__fetch_day")
 
 
+def series_rows(series: DataFrame) -> DataFrame:
+    """All dated elements of the landed time series as rows of their targets, with the day they were fetched.
+
+    ``target, date, timestamp, country_code, game_id, since_days_ago, value, fetch_day``;
+    ``since_days_ago`` is NULL outside retention.
+    """
+    columns = ["timestamp", "country_code", "game_id", "since_days_ago", F.col("value").cast("double").alias("value"),
+               day_of("fetched_at").alias("fetch_day")]
+    target = F.element_at(F.create_map(*[F.lit(x) for target, metric in SERIES_TARGETS for x in (metric, target)]), F.col("metric"))
+    events = flatten_event_series(series).withColumn("since_days_ago", F.lit(None).cast("int")).select(target.alias("target"), "date", *columns)
+    retention = flatten_retention_series(series).select(F.lit(RETENTION_TARGET).alias("target"), "date", *columns)
+    return events.unionByName(retention).where("date IS NOT NULL")
+
+
+class SeriesTargets:
+    """The three targets of the analytics time series below ``root``, each partitioned by date."""
+
+    names = (*[target for target, _ in SERIES_TARGETS], RETENTION_TARGET)
+    schema = StructType([StructField(name, kind) for name, kind in (
+        ("date", DateType()), ("timestamp", StringType()), ("country_code", StringType()), ("game_id", LongType()),
+        ("since_days_ago", IntegerType()), ("value", DoubleType()))])
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace in every target the dates that its own ``rows`` carry; other dates are not written."""
+        for name in self.names:
+            replace_date_partitions(rows.where(F.col("target") == name).select(*self.schema.names), f"{self.root}/{name}")
+
+    def restate_latest_fetch(self, series: DataFrame, lookback_days: int = 3) -> None:
+        """Take only the latest fetch, and of it the last days: up to ``lookback_days`` before its newest date."""
+        newest = series.agg(F.max(day_of("fetched_at"))).first()[0]
+        rows = series_rows(fetched_on(series, newest)) if newest else series_rows(series)
+        last = rows.agg(F.max("date")).first()[0]
+        if last is not None:
+            self.replace(rows.where(in_days("date", *trailing_days(last, lookback_days))))
+
+    def read(self) -> DataFrame:
+        """All rows of the three targets, with the ``target`` they belong to."""
+        parts = [read_partitioned(self.spark, f"{self.root}/{name}", self.schema).select(F.lit(name).alias("target"), "*")
+                 for name in self.names if path_exists(self.spark, f"{self.root}/{name}")]
+        empty = self.spark.createDataFrame([], StructType([StructField("target", StringType()), *self.schema.fields]))
+        return reduce(DataFrame.unionByName, parts, empty)
+
+
 def restate_metric_series(spark: SparkSession, series: DataFrame, root: str) -> DataFrame:
     """Load the landed time series into three date-partitioned targets.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -54,16 +54,31 @@ def upsert(target: DataFrame, increment: DataFrame, keys: Sequence[str],
     A matched target row is replaced whole (NULLs included), new keys are
     inserted and nothing is deleted. With ``order_by`` the increment is first
     reduced to the latest row per key (all rows tied on the latest value when
-    ``keep_ties``). ``null_safe=False`` compares keys with plain equality, so a
+    ``keep_ties``). Without ``order_by`` no row is later than another, so an
+    increment that repeats a key fails when the result is computed, unless
+    ``keep_ties`` asks for all of its rows. ``null_safe=False`` compares keys with plain equality, so a
     key with a NULL part never matches and its row is inserted again.
     """
     if order_by is not None:
         increment = (latest_rows_per_key(increment, keys, order_by, null_safe) if keep_ties
                      else latest_per_key(increment, keys, order_by))
+    elif not keep_ties:
+        increment = _refuse_repeats(increment, keys, null_safe)
     increment = increment.select(*target.columns)
     return drop_matching_keys(target, increment, keys, null_safe).unionByName(increment)
 
 
+def _refuse_repeats(increment: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
+    """``increment``, which fails when it is read if two of its rows match the same target row."""
+    repeated = F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1
+    if not null_safe:
+        for k in keys:
+            repeated = repeated & F.col(k).isNotNull()
+    message = F.lit(f"the increment repeats a key of {', '.join(keys)}")
+    return (increment.withColumn("__repeated", repeated)
+            .where(F.when(F.col("__repeated"), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))).drop("__repeated"))
+
+
 def upsert_if_newer(target: DataFrame, increment: DataFrame, keys: Sequence[str],
                     order_by: str, null_safe: bool = True, skip_stored: bool = True) -> DataFrame:
     """Keep, per key, the rows with the greatest ``order_by`` of target and increment together.

@@ -47,6 +47,13 @@ def network_spend_totals(network_report: DataFrame) -> DataFrame:
                  F.sum("installs").alias("installs_is")))
 
 
+def spend_by_network(reporting_metrics: DataFrame) -> DataFrame:
+    """Spend and installs per date and ad network (NULL networks together) from the current report rows."""
+    measures = ("reported_spend", "reported_installs", "tracked_installs")
+    return (current_reporting_metrics(reporting_metrics).groupBy("date", "ad_network_id")
+            .agg(*[F.sum(m).alias(m) for m in measures]))
+
+
 def current_reporting_metrics(reporting_metrics: DataFrame) -> DataFrame:
     """Rows carrying the latest ``loaded_at`` of their report key (ties kept)."""
     return latest_rows_per_key(reporting_metrics, REPORT_KEYS, "loaded_at")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import as_date, day_of, parse_day
@@ -79,6 +79,23 @@ def lookback_from_latest(records: DataFrame, days: int = 3, date_col: str = "dat
                                   F.date_format(F.col("end_date"), fmt)).alias("interval"))
 
 
+def settling_profile(records: DataFrame) -> DataFrame:
+    """How much of a date's final revenue its deliveries report, by days from the date to the fetch.
+
+    A delivery is everything fetched on one day for a date; the latest is final. The share tells how
+    long a restatement window has to be. Records without a valid date are left out.
+    """
+    revenue = F.aggregate("data", F.lit(0.0), lambda total, x: total + F.coalesce(x["revenue"], F.lit(0.0)))
+    deliveries = (records.select(parse_day("date").alias("date"), day_of("fetched_at").alias("fetch_day"),
+                                 F.coalesce(revenue, F.lit(0.0)).alias("revenue"))
+                  .where("date IS NOT NULL").groupBy("date", "fetch_day").agg(F.sum("revenue").alias("revenue")))
+    final = F.max_by("revenue", "fetch_day").over(Window.partitionBy("date"))  # a row for each fetch day
+    return (deliveries.withColumn("final_revenue", final)
+            .groupBy(F.datediff("fetch_day", "date").alias("days_after"))
+            .agg(F.count(F.lit(1)).alias("dates"), F.sum("revenue").alias("revenue"), F.sum("final_revenue").alias("final_revenue"))
+            .withColumn("settled_share", F.try_divide("revenue", "final_revenue")))
+
+
 # ---------------------------------------------------------------- runners
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +117,7 @@ def run_increment_dates(spark, tables_dir, fetch_day=dt.date(2024, 5, 20)):
 
 def run_lookback_from_latest(spark, tables_dir):
     return lookback_from_latest(_records(spark, tables_dir))
+
+
+def run_mediation_settling_profile(spark, tables_dir):
+    return settling_profile(_records(spark, tables_dir))

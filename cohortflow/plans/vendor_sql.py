@@ -147,3 +147,29 @@ UNION ALL SELECT 'reporting_metrics', min(loaded_at), max(loaded_at) FROM report
 
 LOOKBACK_FROM_CLOCK_SQL = f"""WITH {_AD_LATEST}
 SELECT * FROM ad_latest WHERE date BETWEEN DATE '2024-05-28' AND DATE '2024-05-31'"""
+
+
+REVENUE_SHARD_GAPS_SQL = """
+WITH newest AS (
+  SELECT * FROM revenue_url_lists
+  QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY app_key, report_date)
+),
+listed AS (
+  SELECT DISTINCT report_date || '_' || replace(replace(app_name, '''', ''), '_', '--') || '_part' || part AS shard_name
+  FROM (SELECT *, unnest(range(len(urls))) AS part FROM newest)
+),
+loaded AS (SELECT shard_name, count(*) AS rows, sum(revenue) AS revenue FROM user_ad_revenue GROUP BY 1)
+SELECT shard_name, 'not_loaded' AS state, 0 AS rows, 0.0 AS revenue FROM listed ANTI JOIN loaded USING (shard_name)
+UNION ALL
+SELECT shard_name, 'not_listed', rows, revenue FROM loaded ANTI JOIN listed USING (shard_name)"""
+
+MEDIATION_SETTLING_PROFILE_SQL = """
+WITH d AS (
+  SELECT try_strptime(date, '%Y-%m-%d')::DATE AS day, CAST(timezone('UTC', fetched_at) AS DATE) AS fetched,
+         sum(coalesce(list_sum(list_transform(data, lambda x: x.revenue)), 0)) AS revenue
+  FROM mediation_report WHERE try_strptime(date, '%Y-%m-%d') IS NOT NULL GROUP BY 1, 2
+),
+f AS (SELECT day, max_by(revenue, fetched) AS final FROM d GROUP BY 1)
+SELECT CAST(fetched - day AS INTEGER) AS days_after, count(*) AS dates, sum(revenue) AS revenue,
+       sum(final) AS final_revenue, CASE WHEN sum(final) <> 0 THEN sum(revenue) / sum(final) END AS settled_share
+FROM d JOIN f USING (day) GROUP BY 1"""

@@ -144,14 +144,14 @@ class SnapshotTable:
         from pyspark.sql import functions as F
         return self.read().agg(F.max(column)).first()[0]
 
-    def upsert(self, increment: DataFrame, keys: Sequence[str], **merge_options) -> int:
-        """Commit ``read()`` upserted with ``increment`` as the next snapshot; return its rows."""
+    def upsert(self, increment: DataFrame, keys: Sequence[str], merge=None, **merge_options) -> int:
+        """Commit ``read()`` upserted (or combined by ``merge``) with ``increment`` as the next snapshot; return its rows."""
         from pyspark.sql import Observation
         from pyspark.sql import functions as F
 
         from cohortflow.operators.merge import upsert
         obs = Observation("snapshot_upsert")
-        merged = upsert(self.read(), increment, keys, **merge_options)
+        merged = (merge or upsert)(self.read(), increment, keys, **merge_options)
         self.commit(merged.observe(obs, F.count(F.lit(1)).alias("rows")))
         return int(obs.get["rows"])
 

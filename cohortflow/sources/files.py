@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from cohortflow.sinks.archive import TIMESTAMP_FORMAT
 
@@ -37,6 +38,22 @@ def read_ndjson(spark: SparkSession, path: str, schema: StructType | None = None
     return reader.json(path)
 
 
+def read_json_answers(spark: SparkSession, path: str, record: StructType) -> DataFrame:
+    """The records of vendor answers that landed as raw text, one JSON array of objects a line.
+
+    Every object is read as a ``record``; fields it lacks are NULL. Partition columns of the landing
+    folder, such as the fetch day, follow the record's fields. An answer that is not such an array, or
+    a value that does not fit its field, fails the job.
+    """
+    answers = spark.read.option("lineSep", "\n").text(path)
+    parsed = F.from_json("value", ArrayType(record), {"mode": "FAILFAST"})
+    # An empty answer parses to NULL without an error, and text after the array is not looked at.
+    whole = F.col("value").rlike(r"(?s)^\s*\[.*\]\s*$") & F.json_array_length("value").isNotNull()
+    checked = F.when(whole, parsed).otherwise(F.raise_error(F.lit("an answer is not a JSON array of records")))
+    places = [c for c in answers.columns if c != "value"]
+    return answers.select(F.explode(checked).alias("record"), *places).select("record.*", *places)
+
+
 def append_files(spark: SparkSession, path: str, target_path: str, fmt: str = "csv") -> int:
     """Append landed files to an existing Parquet table, parsed with the table's schema.
 
@@ -44,7 +61,6 @@ def append_files(spark: SparkSession, path: str, target_path: str, fmt: str = "c
     before anything is written to the target.
     """
     from pyspark.sql import Observation
-    from pyspark.sql import functions as F
 
     from cohortflow.sinks.tables import append_table
     schema = spark.read.parquet(target_path).schema

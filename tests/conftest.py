@@ -79,7 +79,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     return v
@@ -87,7 +87,7 @@ def _norm_value(v):
 
 def normalized_rows(pdf) -> list[tuple]:
     rows = [tuple(_norm_value(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=lambda r: tuple((x is None, str(round(x, 6) if isinstance(x, float) else x)) for x in r))
 
 
 def duckdb_result(tables_dir: str, sql: str):

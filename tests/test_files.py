@@ -39,6 +39,12 @@ def test_shard_reload_replaces_whole_date_and_app(spark, scratch_dir):
     assert got == [("2024-03-01_G_part0", 5.0), ("2024-03-02_G_part0", 3.0)]
 
 
+def test_app_keys_of_shards_stay_as_they_are(spark, scratch_dir):
+    keys = ["", "007", "a b:c", "é%"]
+    rows = spark.createDataFrame([(f"2024-03-01_{k}_part0", 1.0) for k in keys], "shard_name string, revenue double")
+    assert sorted(r["appkey"] for r in load_revenue_shards(spark, rows, scratch_dir).collect()) == sorted(keys)
+
+
 def test_append_fails_on_malformed_rows(spark, scratch_dir):
     target = os.path.join(scratch_dir, "target")
     spark.createDataFrame([(1, 10)], "id bigint, revenue bigint").write.parquet(target)

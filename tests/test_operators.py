@@ -185,3 +185,13 @@ def test_revenue_per_install_case(spark):
     rev = spark.createDataFrame([("A", 1.0), ("A", 2.0), (None, 9.0)], "advertising_id string, revenue double")
     r = revenue_per_install(ev, rev).first()
     assert (r["revenue"], r["installs"], r["revenue_per_install"]) == (3.0, 2, 1.5)
+
+
+def test_upsert_refuses_repeated_keys_without_an_order(spark):
+    target = spark.createDataFrame([("x", "old")], "k string, v string")
+    inc = spark.createDataFrame([("x", "a"), ("x", "b"), (None, "c"), (None, "d")], "k string, v string")
+    with pytest.raises(Exception, match="repeats a key"):
+        upsert(target, inc, ["k"]).count()
+    assert upsert(target, inc, ["k"], keep_ties=True).count() == 4
+    unmatched = upsert(target, inc.where("v <> 'b'"), ["k"], null_safe=False)
+    assert rows(unmatched.where("k IS NOT NULL"), "k", "v") == [("x", "a")] and unmatched.count() == 3
