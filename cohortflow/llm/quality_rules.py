@@ -16,6 +16,8 @@ from cohortflow.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WIDTH = 8
+#: Bits that tell which texts may hold common lines, and how many of them are in one row: 8 MB in all.
+FILTER_BITS, ROW_BITS = 1 << 26, 1 << 15
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -47,6 +49,17 @@ def _repeated_lines(text: Column) -> Column:
     return bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
+def _marked(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``texts`` with ``listed``, which is false only where ``keys`` certainly lacks their ``key``."""
+    slot = F.pmod(F.col("key"), F.lit(FILTER_BITS))
+    row, bit = F.floor(slot / ROW_BITS).cast("int"), (slot % ROW_BITS).cast("int")
+    bits = keys.select(row.alias("bits_row"), bit.cast("bigint").alias("bit")).groupBy("bits_row").agg(
+        F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring(F.col("bits"), F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    listed = F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False))
+    return texts.join(F.broadcast(bits), row == F.col("bits_row"), "left").select(*texts.columns, listed.alias("listed"))
+
+
 def score_quality(docs: DataFrame, *, host: str = "source", line_share: float = 0.05, least_documents: int = 5,
                   kept_share: float = 1 / 3, min_words: int = 20,
                   max_repeat_share: int = 30) -> DataFrame:
@@ -87,9 +100,9 @@ def score_quality(docs: DataFrame, *, host: str = "source", line_share: float =
               .where("boilerplate_share > 0"))
 
     n_words = F.col("n_words")
-    counted = keyed.select("*", words(F.col("text")).alias("words")).select(
+    counted = _marked(keyed, shares).select("*", words(F.col("text")).alias("words")).select(
         "*", windows(F.col("words"), REPEAT_WIDTH).alias("windows")).select(
-        "doc_id", "host", "key", "key2", "text",
+        "doc_id", "host", "key", "key2", "text", "listed",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(_without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
@@ -99,7 +112,10 @@ def score_quality(docs: DataFrame, *, host: str = "source", line_share: float =
                  | (100 * F.col("n_repeat_words") > max_repeat_share * n_words))
     share = F.coalesce("boilerplate_share", F.lit(0.0))
     own_lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common", F.xxhash64(F.lower(F.trim(x)))))
-    return (counted.join(shares, ["host", "key", "key2"], "left")
+    # Only texts that may hold common lines are shuffled to meet them.
+    others = counted.where("NOT listed").withColumns(
+        {"boilerplate_share": F.lit(None).cast("double"), "common": F.lit(None).cast("array<bigint>")})
+    return (counted.where("listed").join(shares, ["host", "key", "key2"], "left").unionByName(others)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", (~F.col("base_failed") & (1 - share >= kept_share)).alias("kept"),
                     share.alias("boilerplate_share"),
