@@ -30,6 +30,8 @@ SHARDS = ("part int, shard int, base int, docs array<bigint>, tokens array<int>,
           "rules binary, spans binary, data binary, wide boolean")
 #: A shard is closed once it holds so many tokens.
 SHARD_TOKENS = 2_000_000
+#: Characters encoded together: more share more words.
+PORTION = 1 << 22
 ROUNDS = 4
 #: New symbols in a round; a pair must occur so often to get one.
 NEW_SYMBOLS, LEAST_COUNT = 4000, 8
@@ -140,7 +142,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
         own, end = vocabulary(tokenizer), np.array([end_id], dtype=np.uint32)
         for batch in batches:
             ids = iter(batch["doc_id"].to_pylist())
-            for portion in in_portions(batch["text"]):
+            for portion in in_portions(batch["text"], PORTION):
                 for x in own.encode(portion):
                     docs.append(next(ids))
                     found.append(np.concatenate([x, end]))

@@ -18,14 +18,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: Characters of fragments that a task remembers before it starts afresh, and of the longest it remembers.
 REMEMBERED, LONGEST = 1 << 20, 100
+#: Bytes of words that it remembers where white space is no part of tokens.
+KNOWN_WORDS = 1 << 23
 #: White space at which the usual split patterns begin a new piece.
 SPACES = " \n\t\r"
-#: Characters that only Python takes for white space.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Marks that most often follow a word.
+MARKS = frozenset(".,;:!?")
 OTHER_SPACES = regex.compile(r"[^\S\n ]+")
 #: The split patterns of the two kinds of vocabulary files.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,6 +81,7 @@ class Vocabulary:
         self.fragments = re.compile(self._pattern())
         self.seen: dict[str, bytes] = {}
         self.held = 0
+        self.words = None
 
     @functools.cached_property
     def tokenizer(self):
@@ -103,12 +107,6 @@ class Vocabulary:
         return Encoding("fragments", pat_str=r"[^\n ]+\n| " if self.end else PIECES,
                         mergeable_ranks={p: r for r, p in enumerate(order)}, special_tokens={})
 
-    def _split(self, text: str) -> list[str]:
-        if not self.end:
-            return self.fragments.findall(text)
-        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-        return text.split() if text.isprintable() or not SEPARATORS.search(text) else self.fragments.findall(text)
-
     def _encode_new(self, fragments: list[str]) -> list[bytes]:
         if self.end:
             return self._encode_words(fragments)
@@ -118,8 +116,8 @@ class Vocabulary:
 
     def _encode_words(self, fragments: list[str]) -> list[bytes]:
         """All fragments in one text, with an end after each word and gaps between fragments."""
-        ended = " ".join([f + "\n" if f.isalpha() else OTHER_SPACES.sub("", WORD_PIECES.sub("\\g<0>\n", f.strip(SPACES)))
-                          for f in fragments])
+        ended = " ".join([f + "\n" if f.isalpha() else f"{f[:-1]}\n{f[-1]}\n" if f[-1:] in MARKS and f[:-1].isalpha()
+                          else OTHER_SPACES.sub("", WORD_PIECES.sub("\\g<0>\n", f.strip(SPACES))) for f in fragments])
         ranks = np.array(self.encoder.encode_ordinary(ended), dtype=np.int64)
         cuts = np.flatnonzero(ranks == self.gap)
         cuts = 4 * (cuts - np.arange(len(cuts)))
@@ -147,29 +145,57 @@ class Vocabulary:
         space = re.escape("".join(certain))
         return f"[{space}]*[^{space}]+|[{space}]+"
 
+    def _encode_any(self, fragments: list[str]) -> list[bytes]:
+        """The ids of fragments new to the task; those with special tokens are left to the file's library."""
+        marked = {i for i, f in enumerate(fragments) if "|" in f and any(t in f for t in self.special)}
+        if not marked:
+            return self._encode_new(fragments) if fragments else []
+        plain = iter(self._encode_any([f for i, f in enumerate(fragments) if i not in marked]))
+        return [array("I", self.tokenizer.encode(f, add_special_tokens=False).ids).tobytes() if i in marked else next(plain)
+                for i, f in enumerate(fragments)]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens at its ends."""
-        split = [self._split(t) for t in texts]
+        if self.end:
+            return self._encode_by_words(texts)
+        split = [self.fragments.findall(t) for t in texts]
         if self.held > REMEMBERED:
             self.seen.clear()
             self.held = 0
         new = list(set().union(*split).difference(self.seen))
+        self.seen.update(zip(new, self._encode_any(new)))
         self.held += sum(map(len, new))
-        long = [f for f in new if len(f) > LONGEST]
-        marked = [f for f in new if "|" in f and any(t in f for t in self.special)]
-        for f in marked:
-            self.seen[f] = array("I", self.tokenizer.encode(f, add_special_tokens=False).ids).tobytes()
-        if marked:
-            new = [f for f in new if f not in self.seen]
-        if new:
-            self.seen.update(zip(new, self._encode_new(new)))
         look = self.seen.__getitem__
         found = [np.frombuffer(b"".join(map(look, fragments)), dtype=np.uint32) for fragments in split]
-        for f in long:
+        for f in [f for f in new if len(f) > LONGEST]:
             self.held -= len(f)
             del self.seen[f]
         return found
 
+    def _encode_by_words(self, texts: list[str]) -> list[np.ndarray]:
+        """White space is no part of any token here, so every distinct word is encoded once."""
+        normal = [unicodedata.normalize("NFC", t).replace("\u03a3", "\u03c3").lower() for t in texts]
+        split = pc.ascii_split_whitespace(pa.array(normal, pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        if self.words is None or self.words.nbytes > KNOWN_WORDS:
+            self.words, self.word_ids, self.word_sizes = coded.dictionary[:0], np.empty(0, np.uint32), np.empty(0, np.int64)
+        place = pc.index_in(coded.dictionary, value_set=self.words)
+        new = coded.dictionary.filter(pc.is_null(place))
+        place = place.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        place[place < 0] = len(self.words) + np.arange(len(new))
+        found = self._encode_any(new.to_pylist())
+        self.words = pa.concat_arrays([self.words, new])
+        self.word_ids = np.append(self.word_ids, np.frombuffer(b"".join(found), dtype=np.uint32))
+        self.word_sizes = np.append(self.word_sizes, np.array(list(map(len, found)), dtype=np.int64) // 4)
+
+        word = place[coded.indices.to_numpy()]
+        count = self.word_sizes[word]
+        ends = np.cumsum(count)
+        first = np.cumsum(self.word_sizes) - self.word_sizes
+        ids = self.word_ids[np.repeat(first[word] - ends + count, count) + np.arange(count.sum())]
+        ends = np.append(0, ends)[np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))]
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, special tokens included; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
