@@ -8,7 +8,7 @@ output at the edges:
 * ``functions`` column expressions shared by the reports (device identity,
                 counted purchases, date parsing, name cleaning)
 * ``operators`` relational building blocks: latest-row reduction, upserts,
-                date and key replacement, cursor increments, checked joins
+                date and key replacement, cursor increments, comparisons
 * ``plans``     the reports: cohort economics, retention, campaign blends,
                 mediation metrics and the data-quality profiles
 * ``loads``     replication and restatement jobs that write targets

@@ -89,3 +89,17 @@ def weekly_active_devices(device_events: DataFrame) -> DataFrame:
 def run_weekly_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return weekly_active_devices(Tables(spark, tables_dir).device_events)
+
+
+def monthly_active_devices(device_events: DataFrame) -> DataFrame:
+    """Estimated distinct devices per app and calendar month, unioned from the daily sketches.
+
+    A device that is active on several days counts once. Events without a time are left out.
+    """
+    daily = daily_device_sketches(device_events.where(F.col("created_at").isNotNull()))
+    return rollup_active_devices(daily.withColumn("month", F.to_date(F.date_trunc("month", "date"))), "month", "app_id")
+
+
+def run_monthly_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return monthly_active_devices(Tables(spark, tables_dir).device_events)

@@ -140,6 +140,30 @@ def campaign_name_blend_coverage(network_report: DataFrame, campaigns: DataFrame
                       F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("matching_campaigns"))
 
 
+def spend_vs_revenue_by_network(reporting_metrics: DataFrame, cohort_cells: DataFrame, campaigns: DataFrame,
+                                ad_networks: DataFrame) -> DataFrame:
+    """What each ad network cost, next to what the installs it brought have earned, by week.
+
+    Spend counts in the week of its report date, revenue (of all ages) in the week of the install; weeks
+    begin on Monday. Cells without a known campaign, and spend without a network, share the NULL
+    network. A side without rows is NULL, and so is ``roas`` then, or if nothing was spent.
+    """
+    def week(day: str) -> F.Column:
+        return F.to_date(F.date_trunc("week", day)).alias("week_start")
+
+    spend = current_reporting_metrics(reporting_metrics).select(
+        "ad_network_id", week("date"), (F.col("reported_spend") / 100.0).alias("spend"))
+    earned = F.coalesce("iap_revenue", F.lit(0.0)) + F.coalesce("publisher_ad_revenue", F.lit(0.0))
+    cells = cohort_cells.groupBy("source_campaign_id", week("install_date")).agg(F.sum(earned).alias("revenue"))
+    known = campaigns.select(F.col("id").alias("source_campaign_id"), "ad_network_id")
+    revenue = cells.join(known, "source_campaign_id", "left").select("ad_network_id", "week_start", "revenue")
+    both = (spend.unionByName(revenue, allowMissingColumns=True).groupBy("ad_network_id", "week_start")
+            .agg(F.sum("spend").alias("spend"), F.sum("revenue").alias("revenue")))
+    names = ad_networks.select(F.col("id").alias("ad_network_id"), F.col("name").alias("ad_network_name"))
+    return both.join(names, "ad_network_id", "left").select(
+        "ad_network_id", "week_start", "ad_network_name", "spend", "revenue", F.try_divide("revenue", "spend").alias("roas"))
+
+
 # ---------------------------------------------------------------- runners
 
 def _blend_inputs(spark: SparkSession, tables_dir: str):
@@ -184,3 +208,10 @@ def run_advertiser_report(spark, tables_dir, first_day=dt.date(2024, 3, 1),
 def run_campaign_name_blend_coverage(spark, tables_dir):
     t = Tables(spark, tables_dir)
     return campaign_name_blend_coverage(t.network_report, t.campaigns)
+
+
+def run_spend_vs_revenue_by_network(spark, tables_dir):
+    use_utc(spark)
+    t = Tables(spark, tables_dir)
+    cells = cohort_metrics(t.device_events, t.daily_ad_revenue, t.publisher_apps)
+    return spend_vs_revenue_by_network(t.reporting_metrics, cells, t.campaigns, t.ad_networks)

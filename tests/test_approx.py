@@ -70,3 +70,11 @@ def test_weekly_rollup_of_daily_sketches(spark, tables_dir):
     assert rows and len(rows) == exact.count()
     for r in rows:
         assert _within(r["devices_estimate"], r["exact"], 0.05, 20, 1), r
+
+
+def test_monthly_devices_are_within_their_error(spark, tables_dir):
+    ev = spark.read.parquet(f"{tables_dir}/device_events.parquet").where(is_open() & F.col("created_at").isNotNull())
+    exact = {(r[0], r[1]): r[2] for r in ev.groupBy(F.to_date(F.date_trunc("month", day_of("created_at"))), "app_id")
+             .agg(F.count_distinct(device_key())).collect()}
+    got = {(r["month"], r["app_id"]): r["devices_estimate"] for r in approx.monthly_active_devices(ev).collect()}
+    assert got.keys() == exact.keys() and all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())

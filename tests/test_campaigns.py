@@ -10,6 +10,7 @@ from cohortflow.plans import campaigns_sql as sql
 CASES = [
     ("run_network_spend_totals", "NETWORK_SPEND_TOTALS_SQL"),
     ("run_attribution_totals", "ATTRIBUTION_TOTALS_SQL"),
+    ("run_spend_vs_revenue_by_network", "SPEND_VS_REVENUE_BY_NETWORK_SQL"),
     ("run_cost_per_install", "COST_PER_INSTALL_SQL"),
     ("run_advertiser_report", "ADVERTISER_REPORT_SQL"),
     ("run_campaign_name_blend_coverage", "CAMPAIGN_NAME_BLEND_COVERAGE_SQL"),
