@@ -113,3 +113,17 @@ GROUP BY load_date"""
 DAILY_LOAD_REPORT_SQL = " UNION ALL ".join(f"({_load_days(table, keys)})" for table, keys in (
     ("device_events", "id"), ("daily_ad_revenue", "id"),
     ("reporting_metrics", "date, app_id, campaign_id, country, site_id")))
+
+AD_REVENUE_HISTORY_SQL = """
+WITH feed AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at) AS n
+  FROM (SELECT DISTINCT id, date, publisher_app_id, country, revenue, loaded_at FROM daily_ad_revenue)
+),
+versions AS (
+  SELECT f.* FROM feed f LEFT JOIN feed p ON p.id = f.id AND p.n = f.n - 1
+  WHERE p.id IS NULL OR f.date IS DISTINCT FROM p.date OR f.publisher_app_id IS DISTINCT FROM p.publisher_app_id
+     OR f.country IS DISTINCT FROM p.country OR f.revenue IS DISTINCT FROM p.revenue
+)
+SELECT id, date, publisher_app_id, country, revenue, loaded_at AS valid_from,
+       (SELECT min(loaded_at) FROM versions w WHERE w.id = v.id AND w.loaded_at > v.loaded_at) AS valid_to
+FROM versions v"""
