@@ -9,6 +9,9 @@ those shortly after a measured one, as long keys are written in several parts.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,26 +72,39 @@ def novelty(candidate: str, around: str) -> float:
     return (cost(candidate.encode()) - cost(b"")) / len(candidate)
 
 
+def _novel(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Incompressible strings in sensitive places that overlap none of the sorted spans ``taken``.
+
+    Each candidate is searched for once, however many sensitive words stand before it.
+    """
+    starts, furthest = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
+    after, found = 0, CANDIDATE.search(text)
+    for word in SENSITIVE.finditer(text):
+        near = word.end()
+        while found:
+            if found.start() < max(after, word.end()):
+                found = CANDIDATE.search(text, max(after, word.end()))
+                continue
+            if found.start() > near + REACH:
+                break
+            after = near = found.end()
+            if last := LAST_LINE.match(text, after):
+                yield last.span(1)
+                after = near = last.end(1)
+            before = bisect_left(starts, found.end())
+            if before and furthest[before - 1] > found.start():
+                continue
+            around = text[max(0, found.start() - AROUND):found.start()] + text[found.end():found.end() + AROUND]
+            if novelty(found[0], around) >= NOVELTY:
+                yield found.span()
+
+
 def secret_spans(text: str) -> list[tuple[int, int, int]]:
     """``start, kind, end`` of all secrets of a text, in order; ``kind`` indexes ``KINDS``."""
     lowered = text.lower()
     spans = _known(text, lowered)
     if any(w in lowered for w in SENSITIVE_WORDS):
-        taken, after = sorted((s, e) for s, _, e in spans), 0
-        for word in SENSITIVE.finditer(text):
-            near = word.end()
-            while found := CANDIDATE.search(text, max(after, word.end())):
-                if found.start() > near + REACH:
-                    break
-                after = near = found.end()
-                if last := LAST_LINE.match(text, after):
-                    spans.append((last.start(1), 3, last.end(1)))
-                    after = near = last.end(1)
-                if any(s < found.end() and found.start() < e for s, e in taken):
-                    continue
-                around = text[max(0, found.start() - AROUND):found.start()] + text[found.end():found.end() + AROUND]
-                if novelty(found[0], around) >= NOVELTY:
-                    spans.append((found.start(), 3, found.end()))
+        spans += [(start, 3, end) for start, end in _novel(text, sorted((s, e) for s, _, e in spans))]
     return sorted(spans)
 
 
