@@ -293,8 +293,11 @@ def train_labeller(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Labeller:
 
     Layouts name their parts as real pages do, and the labels follow from the layout.
     """
-    texts = [text for row in pages.where(F.length("html") > 0).select("html", F.xxhash64("page_id", "html").alias("o"))
-             .orderBy("o").limit(sample).collect() for _, text, _ in blocks(row["html"])] or ["no text"]
+    filled = pages.where(F.length("html") > 0).select("html", F.xxhash64("page_id", "html").alias("o"))
+    # Only hashes are compared at first, so no more than the sampled pages themselves are sent.
+    last = filled.select("o").distinct().orderBy("o").limit(sample).agg(F.max("o")).first()[0]
+    chosen = filled.where(F.col("o") <= F.lit(last).cast("long")).dropDuplicates(["o"]).collect()
+    texts = [text for row in sorted(chosen, key=lambda r: r["o"]) for _, text, _ in blocks(row["html"])] or ["no text"]
     rng, hashes, examples = random.Random(3), Hashes(), []
     for _ in range(LAYOUTS):
         page, labels = _layout(texts, rng)
