@@ -114,9 +114,12 @@ def learn_examples(docs: DataFrame, labels: DataFrame, size: int = EXAMPLES) ->
     that toxic examples hold more often than chance allows are its dimensions, however rare they are
     beside the commonest: insults of a language with few documents are among them.
     """
-    chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id")).limit(size))
+    labelled = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+                .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    # The lowest hashes are all in this share of their range, so only about twice the sample is sorted.
+    share = min(1.0, (2 * size + 100) / max(labelled.count(), 1))
+    order = F.xxhash64("doc_id")
+    chosen = labelled.where(order / 2.0 ** 64 + 0.5 <= share).orderBy(order).limit(size)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
