@@ -19,26 +19,34 @@ WIDTH = 5
 #: One shingle hash in so many is kept. A passage of ten words inside a long text is missed when none of
 #: its six hashes is kept: with a chance of 1 in 64 here, and of 45 in 100 if it were one hash in eight.
 SCALE = 2
+#: Bits of a hash that are kept. Two texts of 20,000 words share a shingle by accident once in about 40 pairs.
+BITS = 32
 LEAST_ID = -(2 ** 63)
 
 
 def sketch(text: Column, width: int = WIDTH, scale: int = SCALE) -> Column:
-    """The sorted shingle hashes in the lowest ``1 / scale`` of the 64-bit range.
+    """The sorted shingle hashes in the lowest ``1 / scale`` of the 64-bit range, cut to ``BITS`` bits.
 
     A text none of whose hashes is that low keeps its smallest one, so only a text without words
     (or NULL) has an empty sketch.
     """
     threshold = F.lit(LEAST_ID + 2 ** 64 // scale)
     hashes = bind(words(text), lambda w: windows(w, width, short=True))
+    cut = lambda kept: F.array_sort(F.array_distinct(F.transform(kept, _low_bits)))
     return bind(hashes, lambda h: bind(
-        F.array_distinct(F.filter(h, lambda x: x < threshold)),
-        lambda low: F.when((F.size(low) == 0) & (F.size(h) > 0), F.array(F.array_min(h)))
-        .otherwise(F.array_sort(low))))
+        F.filter(h, lambda x: x < threshold),
+        lambda low: cut(F.when((F.size(low) == 0) & (F.size(h) > 0), F.array(F.array_min(h))).otherwise(low))))
+
+
+def _low_bits(h: Column) -> Column:
+    """The lowest ``BITS`` of a hash as a signed integer; a threshold on the whole hash leaves them random."""
+    return F.shiftright(F.shiftleft(h, 64 - BITS), 64 - BITS).cast("int")
 
 
 def as_string(hashes: Column) -> Column:
-    """A sketch as text: sixteen hexadecimal digits for each hash."""
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    """A sketch as text: the four bytes of each hash in base 64."""
+    digits = F.transform(hashes, lambda h: F.right(F.lpad(F.hex(h), 8, "0"), F.lit(8)))
+    return F.base64(F.unhex(F.array_join(digits, "")))
 
 
 def containment(a: Column, b: Column) -> Column:

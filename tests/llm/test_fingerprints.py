@@ -3,7 +3,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from cohortflow.llm.fingerprints import compare_with_edits, containment, sketch
-from llm.corpus import SCHEMA, odd_texts, prose, rows
+from llm.corpus import SCHEMA, odd_texts, prose, rows, words
 
 
 def test_edited_texts_follow_descending_ids(spark):
@@ -39,9 +39,9 @@ def test_sketches_merge_and_estimate_containment(spark):
 
 def test_short_passages_are_found_in_long_texts(spark):
     long = prose(1, 6000)
-    words = long.split(" ")
+    every = long.split(" ")
     kept = spark.range(1).select(sketch(F.lit(long))).first()[0]
-    passages = spark.createDataFrame([(" ".join(words[i:i + 10]),) for i in range(0, 5000, 25)], "text string")
+    passages = spark.createDataFrame([(" ".join(every[i:i + 10]),) for i in range(0, 5000, 25)], "text string")
     near = containment(sketch(F.col("text")), F.lit(kept))
     assert passages.where(near == 1).count() > 0.95 * 200
 
@@ -53,3 +53,14 @@ def test_one_row_is_its_own_next_and_empty_tables_work(spark):
     same = compare_with_edits(spark.createDataFrame(rows([prose(1, 30)]) * 5, SCHEMA)
                               .withColumn("guest", F.lit(1)).withColumn("range", F.lit(2))).collect()
     assert len(same) == 5 and {r["near_next"] for r in same} == {1.0}
+
+
+def test_fingerprints_are_smaller_than_texts_and_close_to_exact_containment(spark):
+    parts = [prose(i, 400) for i in range(12)]
+    texts = ["\n".join(parts[i:i + n]) for i in range(9) for n in (1, 3)]
+    got = compare_with_edits(spark.createDataFrame(rows(texts), SCHEMA)).orderBy("doc_id").collect()
+    shingles = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(words, texts)]
+    assert sum(len(r["fingerprint"]) for r in got) < 0.6 * sum(map(len, texts))
+    for i, r in enumerate(got):
+        a, b = shingles[i], shingles[i - 1]
+        assert abs(r["near_next"] - len(a & b) / min(len(a), len(b))) < 0.1
