@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.components import connected_components
 from cohortflow.llm.shingling import Shingler, mix
+from cohortflow.llm.skew import join_groups
 from cohortflow.llm.storage import stored
 from cohortflow.sources.tables import read_table
 
@@ -283,12 +284,16 @@ def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80)
     links = _links(close.join(sets, ["id", "node"]), percent)
     roots = connected_components(links)
 
-    rooted = signatures.join(roots, "node", "left").select(
-        "doc_id", "n", F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root"))
-    first = rooted.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return rooted.join(first, "root", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
+    # Equal texts are one node and may be very many, and so may the nodes of one component. The rows of such
+    # a group stay in the tasks that hold them instead of meeting in one.
+    filled = signatures.where("n > 0")
+    nodes = filled.groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
+    rooted = stored(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted")
+    groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"), F.count("*").alias("nodes"))
+    named = stored(join_groups(rooted, groups, "root", "nodes", rooted.count()).select("node", "copies", "component_id"), "named")
+    return (join_groups(filled, named, "node", "copies", filled.count())
+            .select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+            .unionByName(signatures.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))))
 
 
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
@@ -299,8 +304,9 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80)
     groups = near_duplicate_groups(docs, width=width, percent=percent)
     later = groups.where("component_id < doc_id").select("doc_id").distinct()
     text = F.xxhash64(F.coalesce("text", F.lit("")))
-    return (docs.join(later, "doc_id", "left_anti").withColumn("_text", text)
-            .dropDuplicates(["doc_id", "_text"]).select(*docs.columns))
+    own = "text_" + "_".join(docs.columns)  # longer than any of the columns' names
+    return (docs.join(later, "doc_id", "left_anti").withColumn(own, text)
+            .dropDuplicates(["doc_id", own]).select(*docs.columns))
 
 
 def run_ngram_jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
