@@ -25,6 +25,17 @@ def test_forecast_shape_and_actuals(spark, tables_dir):
 
 def test_backtest_beats_no_growth(spark, tables_dir):
     cells, campaigns = _inputs(spark, tables_dir)
-    row = forecast.backtest(cells, campaigns).first()
-    assert row["cohorts"] > 0
-    assert row["mae"] < row["naive_mae"]
+    rows = forecast.backtest(cells, campaigns).collect()
+    assert sorted(r["basis_horizon"] for r in rows) == list(forecast.BASIS_HORIZONS)
+    assert len({r["cohorts"] for r in rows}) == 1 and rows[0]["cohorts"] > 0
+    assert sum(r["mae"] for r in rows) < sum(r["naive_mae"] for r in rows)
+
+
+def test_growth_follows_revenue_and_users(spark):
+    """By hand: three mature cohorts of 10 users earn 10 by each horizon and 20 more by day 30."""
+    horizons = ", ".join(f"d{h} double" for h in (*forecast.BASIS_HORIZONS, 30))
+    curves = spark.createDataFrame([("x", 30, 10, *[10.0] * 8, 30.0)] * 3, f"campaign_name string, observed_days int, users_d0 int, {horizons}")
+    young = spark.createDataFrame([("x", 7, 10.0, 10), ("new", 7, 10.0, 10), (None, 7, 0.0, 10), ("x", 7, 0.0, 0)],
+                                  "campaign_name string, basis_horizon int, revenue_to_date double, users_d0 int")
+    assert sorted(r["growth"] for r in forecast.with_growth(young, curves).collect()) == [0, 10, 20, 20]
+    assert {r["growth"] for r in forecast.with_growth(young, curves.limit(0)).collect()} == {0}
