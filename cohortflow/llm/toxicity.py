@@ -1,9 +1,10 @@
 """Toxicity by the nearest labelled examples, with those examples as evidence.
 
-Labelled texts become TF-IDF vectors over the terms that labels and texts have most to do with each
-other, and a document is scored by the votes of its nearest examples by cosine. The examples are
-held in an inverted index cut into blocks. For each term a block keeps its largest weight, so whole
-blocks that cannot hold one of the nearest are passed over and the search stays exact.
+Labelled texts become TF-IDF vectors over the terms that toxic texts hold more often than others, each
+weighted by how strongly it is linked with the label. A document is scored by the votes of its nearest
+examples by cosine. The examples are held in an inverted index cut into blocks. For each term a block
+keeps its largest weight, so whole blocks that cannot hold one of the nearest are passed over and the
+search stays exact.
 """
 
 from __future__ import annotations
@@ -23,69 +24,82 @@ from cohortflow.sources.tables import read_table
 WORD = re.compile(r"\w+")
 #: Labelled rows that the examples are drawn from, evenly by a hash of their ids.
 EXAMPLES = 10_000
-#: Log-likelihood ratio from which a term's link with the label is taken to be no accident.
-LEAST_LINK = 30.0
 NEAREST = 25
 BLOCK = 64
+#: Blocks that are searched before the others are compared with what was found.
+PROMISING = 16
+ROUNDING = 1e-9
+#: Terms count that are over so many times as frequent among toxic examples as among clean ones.
+LEAST_RATIO = 2
 #: The overall share of toxic examples votes with the weight of one perfect match.
 PRIOR_WEIGHT = 1.0
 
 
 @dataclass
 class Examples:
-    """Labelled examples in a block-max inverted index."""
+    """Labelled examples in a block-max inverted index.
+
+    ``rows`` and ``weights`` hold the postings of one term after the other. Those of term ``t`` in block ``b``
+    begin at ``first[t, b]`` and end at ``first[t, b + 1]``; ``largest[t, b]`` is their largest weight.
+    """
 
     terms: dict[str, int]
-    idf: np.ndarray
+    value: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    rows: list[np.ndarray]
-    weights: list[np.ndarray]
+    rows: np.ndarray
+    weights: np.ndarray
+    first: np.ndarray
     largest: np.ndarray
     prior: float
 
     @classmethod
-    def build(cls, terms: list[str], counts: list[Counter], ids: list[int], toxic: list[int]) -> Examples:
-        place = {t: i for i, t in enumerate(terms)}
+    def build(cls, links: dict[str, float], counts: list[Counter], ids: list[int], toxic: list[int]) -> Examples:
+        """``links`` says for each term how much its weight counts; ``counts`` has the terms of each example."""
+        place = {t: i for i, t in enumerate(links)}
         row = np.repeat(np.arange(len(counts)), np.array([len(c) for c in counts], dtype=np.int64))
         term = np.array([place[t] for c in counts for t in c], dtype=np.int64)
-        idf = np.log((1 + len(counts)) / (1 + np.bincount(term, minlength=len(terms)))) + 1
-        weight = np.log1p(np.array([n for c in counts for n in c.values()], dtype=float)) * idf[term]
+        value = np.log((1 + len(counts)) / (1 + np.bincount(term, minlength=len(links)))) + 1
+        value *= np.array(list(links.values()), dtype=float)
+        weight = np.log1p(np.array([n for c in counts for n in c.values()], dtype=float)) * value[term]
         weight /= np.sqrt(np.bincount(row, weight ** 2, len(counts)))[row]
-        largest = np.zeros((len(terms), -(-len(counts) // BLOCK)))
+        n_blocks = -(-len(counts) // BLOCK)
+        largest = np.zeros((len(links), n_blocks))
         np.maximum.at(largest, (term, row // BLOCK), weight)
         order = np.argsort(term, kind="stable")  # rows stay in order within a term
-        cuts = np.searchsorted(term[order], np.arange(1, len(terms)))
-        return cls(place, idf, np.array(ids, dtype=np.int64), np.array(toxic, dtype=float), np.split(row[order], cuts),
-                   np.split(weight[order], cuts), largest, float(np.mean(toxic)) if toxic else 0.0)
+        cell = (term * n_blocks + row // BLOCK)[order]
+        starts = np.arange(len(links))[:, None] * n_blocks + np.arange(n_blocks + 1)
+        return cls(place, value, np.array(ids, dtype=np.int64), np.array(toxic, dtype=float), row[order], weight[order],
+                   np.searchsorted(cell, starts), largest, float(np.mean(toxic)) if toxic else 0.0)
+
+    def _cosines(self, terms: np.ndarray, query: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples in ``blocks`` that share a term with the query, and their cosines."""
+        first = self.first[terms[:, None], blocks].ravel()
+        n = self.first[terms[:, None], blocks + 1].ravel() - first
+        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        cosines = np.bincount(self.rows[at], self.weights[at] * np.repeat(np.repeat(query, len(blocks)), n))
+        rows = np.flatnonzero(cosines)
+        return rows, cosines[rows]
 
     def nearest(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The examples with the largest cosines above 0, and those cosines."""
         found = Counter(w for w in WORD.findall(text.lower()) if w in self.terms)
+        best, scores = np.empty(0, dtype=np.int64), np.empty(0)
         if not found:
-            return np.empty(0, dtype=np.int64), np.empty(0)
+            return best, scores
         terms = np.array([self.terms[w] for w in found])
-        query = np.log1p(np.array(list(found.values()), dtype=float)) * self.idf[terms]
+        query = np.log1p(np.array(list(found.values()), dtype=float)) * self.value[terms]
         query /= np.linalg.norm(query)
         bounds = query @ self.largest[terms]
-        best, scores = np.empty(0, dtype=np.int64), np.empty(0)
         order = np.argsort(-bounds, kind="stable")
-        for first in range(0, len(order), 8):  # eight blocks at a time, most promising first
-            blocks = order[first:first + 8]
-            blocks = blocks[bounds[blocks] > (scores[-1] if len(scores) == NEAREST else 0)]
-            if not len(blocks):
-                break
-            found_scores = np.zeros((len(blocks), BLOCK))
-            for t, q in zip(terms, query):
-                rows, weights = self.rows[t], self.weights[t]
-                for i, b in enumerate(blocks):
-                    lo, hi = np.searchsorted(rows, (b * BLOCK, (b + 1) * BLOCK))
-                    found_scores[i, rows[lo:hi] - b * BLOCK] += q * weights[lo:hi]
-            candidates = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            best, scores = np.concatenate([best, candidates]), np.concatenate([scores, found_scores.ravel()])
+        # The most promising blocks come first. What they hold rules out most of the others.
+        for blocks in (order[:PROMISING], order[PROMISING:]):
+            blocks = blocks[bounds[blocks] > (scores[-1] - ROUNDING if len(scores) == NEAREST else 0)]
+            rows, cosines = self._cosines(terms, query, blocks)
+            best, scores = np.concatenate([best, rows]), np.concatenate([scores, cosines])
             top = np.lexsort((best, -scores))[:NEAREST]
             best, scores = best[top], scores[top]
-        return best[scores > 0], scores[scores > 0]
+        return best, scores
 
     def score(self, text: str) -> tuple[float, np.ndarray, np.ndarray]:
         """The share of toxic votes, each example weighing as much as its cosine."""
@@ -110,9 +124,9 @@ def _link(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> n
 def learn_examples(docs: DataFrame, labels: DataFrame, size: int = EXAMPLES) -> Examples:
     """An index over at most ``size`` labelled documents outside the held-out fifth.
 
-    The classifier is fitted on this sample only; its size bounds what reaches the driver. Terms
-    that toxic examples hold more often than chance allows are its dimensions, however rare they are
-    beside the commonest: insults of a language with few documents are among them.
+    The classifier is fitted on this sample only; its size bounds what reaches the driver. Terms count
+    by the log-likelihood ratio of their link with the label. Weak ones are kept: texts of a language with
+    few examples have no others.
     """
     labelled = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
                 .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -136,21 +150,20 @@ def learn_examples(docs: DataFrame, labels: DataFrame, size: int = EXAMPLES) ->
             .orderBy("word").toPandas())  # at most 100 times the words of an average toxic example
     toxic, clean = seen["toxic"].to_numpy(float), seen["clean"].to_numpy(float)
     n_clean = max(n_all - n_toxic, 1)
-    link = np.where(toxic / max(n_toxic, 1) > 2 * clean / n_clean,
+    link = np.where(toxic / max(n_toxic, 1) > LEAST_RATIO * clean / n_clean,
                     _link(np.minimum(toxic, n_toxic), np.minimum(clean, n_clean), max(n_toxic, 1), n_clean), 0)
-    terms = seen["word"].to_numpy()[link >= LEAST_LINK].tolist()
-    known = frozenset(terms)
+    links = {w: float(x) for w, x in zip(seen["word"], link) if x > 0}
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Counter(w for w in WORD.findall((t.as_py() or "").lower()) if w in known) for t in batch["text"]]
+            found = [Counter(w for w in WORD.findall((t.as_py() or "").lower()) if w in links) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], batch["toxic"], pa.array([list(c.items()) for c in found], pa.map_(pa.string(), pa.int32()))],
                 ["doc_id", "toxic", "terms"])
 
     held = examples.mapInArrow(vectors, "doc_id bigint, toxic int, terms map<string,int>").collect()
     held.sort(key=lambda r: (sorted(r["terms"] or {}), r["doc_id"]))  # alike examples share blocks
-    return Examples.build(terms, [Counter(r["terms"] or {}) for r in held], [r["doc_id"] for r in held], [r["toxic"] for r in held])
+    return Examples.build(links, [Counter(r["terms"] or {}) for r in held], [r["doc_id"] for r in held], [r["toxic"] for r in held])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, *, size: int = EXAMPLES) -> DataFrame:

@@ -51,17 +51,19 @@ def test_nearest_examples_are_exact():
     rng = random.Random(2)
     terms = [f"t{i}" for i in range(30)]
     counts = [Counter(rng.choices(terms, k=rng.randint(0, 9))) for _ in range(900)]
-    own = Examples.build(terms, counts, list(range(900)), [i % 2 for i in range(900)])
+    own = Examples.build({t: rng.choice([0.1, 1, 40]) for t in terms}, counts, list(range(900)), [i % 2 for i in range(900)])
     dense = np.zeros((900, 30))
     for t in range(30):
-        dense[own.rows[t], t] = own.weights[t]
+        postings = slice(own.first[t, 0], own.first[t, -1])
+        dense[own.rows[postings], t] = own.weights[postings]
     for _ in range(40):
         text = " ".join(rng.choices(terms + ["other"], k=6))
         query = np.zeros(30)
         for w, n in Counter(w for w in WORD.findall(text) if w in own.terms).items():
-            query[own.terms[w]] = np.log1p(n) * own.idf[own.terms[w]]
+            query[own.terms[w]] = np.log1p(n) * own.value[own.terms[w]]
         exact = np.sort(dense @ query / max(np.linalg.norm(query), 1e-9))[::-1][:NEAREST]
         np.testing.assert_allclose(own.nearest(text)[1], exact[exact > 0])
+    np.testing.assert_allclose(np.linalg.norm(dense, axis=1)[[len(c) > 0 for c in counts]], 1)
 
 
 def test_no_labels_and_no_documents(spark):
