@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import counted_purchase, is_open
 from cohortflow.plans.engagement import USER, with_device
-from cohortflow.session import materialize, use_utc
+from cohortflow.session import materialize, run_dir, use_utc
 from cohortflow.sources.tables import Tables
 
 HORIZON_DAYS = 30
@@ -68,7 +68,11 @@ def predict_payers(device_events: DataFrame, at: dt.date) -> DataFrame:
     users, buyers = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     current = vector.transform(features_at(days, end))
     if 0 < buyers < users:
-        current = LogisticRegression(regParam=1e-4).fit(examples).transform(current)
+        # A fitted model holds its training session, which can't be sent to tasks once the session has
+        # observed a write; the stored model is free of it.
+        stored = run_dir(device_events.sparkSession, "payer_model")
+        LogisticRegression(regParam=1e-4).fit(examples).save(stored)
+        current = LogisticRegressionModel.load(stored).transform(current)
         probability = F.get(vector_to_array("probability"), 1)
     else:
         probability = F.lit((buyers + 1) / (users + 2))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cohortflow.loads import history, jobs_sql
@@ -70,3 +71,13 @@ def test_payers_are_told_apart_from_what_was_known(spark, tables_dir):
     assert rows(source.limit(0)) == {}
     nobody = rows(source.where("event_type <> 'purchase'"))
     assert len(set(nobody.values())) == 1 and 0 < min(nobody.values()) < 0.1
+
+
+def test_payers_are_predicted_in_a_session_that_observed_rows(spark):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count(F.lit(1)).alias("rows")).collect()
+    assert observed.get["rows"] == 3
+    rows = [("a", f"player {n}", "open", dt.datetime(2024, 3, 1 + n)) for n in range(20)]
+    rows += [("a", f"player {n}", "purchase", dt.datetime(2024, 4, 10)) for n in range(10, 20)]
+    got = {r["device"]: r["payer_probability"] for r in payers.predict_payers(events(spark, rows), dt.date(2024, 5, 1)).collect()}
+    assert len(got) == 20 and all(0 <= p <= 1 for p in got.values())
