@@ -195,3 +195,13 @@ def test_upsert_refuses_repeated_keys_without_an_order(spark):
     assert upsert(target, inc, ["k"], keep_ties=True).count() == 4
     unmatched = upsert(target, inc.where("v <> 'b'"), ["k"], null_safe=False)
     assert rows(unmatched.where("k IS NOT NULL"), "k", "v") == [("x", "a")] and unmatched.count() == 3
+
+
+def test_rows_without_newer_versions_are_not_shuffled_by_key(spark):
+    from cohortflow.operators.dedupe import drop_replaced_rows, latest_rows_per_key
+    feed = spark.createDataFrame([(1, 1, "old"), (1, 2, "new"), (1, 2, "tie"), (2, 1, "copy"), (2, 1, "copy"),
+                                  (None, 1, "old"), (None, 3, "new"), (3, None, "no time")], "k int, t int, v string")
+    for null_safe in (True, False):
+        got = drop_replaced_rows(feed, ["k"], "t", null_safe)
+        assert sorted(map(str, got.collect())) == sorted(map(str, latest_rows_per_key(feed, ["k"], "t", null_safe).collect()))
+        assert "hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
