@@ -63,7 +63,11 @@ def stream_upsert(spark: SparkSession, landing: str, schema: StructType, target_
         inc = latest_per_key(batch, list(keys), order_by)
         if isinstance(table, PartitionedTable):
             if table.exists():
-                table.upsert(inc, keys, stage_key=f"batch={batch_id}")
+                inc.persist()  # an upsert reads it for its days, its keys and its rows
+                try:
+                    table.upsert(inc, keys, stage_key=f"batch={batch_id}")
+                finally:
+                    inc.unpersist()
             else:
                 table.create(inc)
             return

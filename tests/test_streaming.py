@@ -6,6 +6,7 @@ import os
 from pyspark.sql import Row
 
 from cohortflow.plans.mediation import flatten_mediation
+from cohortflow.sinks.tables import PartitionedTable
 from cohortflow.streaming.replication import (read_restated, stream_restate,
                                               stream_sync_latest, stream_upsert)
 
@@ -67,6 +68,27 @@ def test_stream_upsert_resumes_and_keeps_one_row_per_id(spark, scratch_dir):
     assert sorted((r["id"], r["v"]) for r in table.read().collect()) == [(1, "a"), (2, "b2"), (3, "c")]
 
 
+def test_stream_upsert_computes_a_batch_once(spark, scratch_dir, monkeypatch):
+    batches = []
+    upsert = PartitionedTable.upsert
+
+    def watched(table, increment, *args, **kwargs):
+        batches.append((increment, increment.storageLevel.useMemory))
+        return upsert(table, increment, *args, **kwargs)
+
+    monkeypatch.setattr(PartitionedTable, "upsert", watched)
+    landing = os.path.join(scratch_dir, "landing")
+    rows = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), "a") for i in range(3)],
+                                 "id bigint, loaded_at timestamp, v string")
+    for i in range(3):
+        rows.where(rows["id"] == i).coalesce(1).write.mode("append").parquet(landing)
+    table = stream_upsert(spark, landing, rows.schema, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "cp"),
+                          partition_day_of="loaded_at")
+    assert sorted(r["id"] for r in table.read().collect()) == [0, 1, 2]
+    assert [kept for _, kept in batches] == [True, True], "the first batch creates the table"
+    assert not any(increment.storageLevel.useMemory for increment, _ in batches), "kept after its upsert"
+
+
 def test_stream_sync_keeps_latest_whatever_the_order(spark, scratch_dir):
     schema = "k string, loaded_at timestamp, v int"
     landing = os.path.join(scratch_dir, "landing")
